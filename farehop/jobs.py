@@ -1,23 +1,391 @@
 """Ready-made jobs over a data folder of stored tables.
 
 Every function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` (``<data_dir>/<table>.parquet``) and returns a DataFrame. They
-are the entry points a scheduler or a notebook calls; the operators they
-compose live in :mod:`farehop.operators` and friends.
+``data_dir`` (``<data_dir>/<table>.parquet``) and returns a DataFrame. Jobs
+that store results write them under the session's store folder (see
+:func:`farehop.session.store_root`), in a sub-folder tagged by the input
+folder, and never delete anything.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehop.operators import pairing
+from farehop.operators import dimensions, health, log_reports, pairing, quotes, scans, search, sketches
+from farehop.operators.fare_model import estimate_missing_fares
 from farehop.operators.legs import with_source_row_id
-from farehop.sources.tables import read_table
+from farehop.plans import publish
+from farehop.plans.collect import collect
+from farehop.session import checkpoint_root, run_id
+from farehop.sources import storage
+from farehop.sources.leg_log import append_json_lines, read_exported, split_leg_log
+from farehop.sources.responses import landed, landed_by_kind
+from farehop.sources.tables import read_table, table_path
+from farehop.streaming import batches
+from farehop.streaming import jobs as streams
+
+LOADED_COLUMNS = ["trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+                  "departureTime", "arrivalTime", "minFare", "direction", "carrier_name", "fetchedAt"]
+COLLECTED_COLUMNS = [
+    "trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+    "departureTime", "arrivalTime", "minFare", "departure_name", "departure_city", "departure_countryName",
+    "departure_latitude", "departure_longitude", "arrival_name", "arrival_city", "arrival_countryName",
+    "arrival_latitude", "arrival_longitude", "carrier_name",
+]
+SEARCH_COLUMNS = ["trip_id", "flight_id", "inbound_flight_id", "min_total_fare", "outbound_flights_per_day",
+                  "inbound_flights_per_day", "is_true_total_price"]
+
 
+# Inputs ----------------------------------------------------------------------
 
 def leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored leg log with a per-row source identity."""
     return with_source_row_id(read_table(spark, data_dir, "leg_log"))
 
 
+def _raw_log(spark, data_dir):
+    return read_table(spark, data_dir, "leg_log")
+
+
+def _trips(spark, data_dir):
+    return read_table(spark, data_dir, "trips")
+
+
+def _schedule(spark, data_dir):
+    return read_table(spark, data_dir, "schedule_responses")
+
+
+def _fares(spark, data_dir):
+    return read_table(spark, data_dir, "fare_responses")
+
+
+def _run(spark, data_dir, fetched_at=None):
+    return collect(_trips(spark, data_dir), _schedule(spark, data_dir), _fares(spark, data_dir),
+                   fetched_at=fetched_at)
+
+
+# Round trips from the leg log ------------------------------------------------
+
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's evening round trips from the leg log, cheapest first."""
     return pairing.round_trips(leg_log(spark, data_dir), pairing.ITINERARY_SUMMARY)
+
+
+def round_trips_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips flown by allow-listed carriers on both legs."""
+    from farehop.config import DEFAULT_CARRIER_ALLOW_LIST
+    return pairing.round_trips(leg_log(spark, data_dir), pairing.ITINERARY_SUMMARY,
+                               carriers=DEFAULT_CARRIER_ALLOW_LIST)
+
+
+def round_trips_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips with real returns only, after arrival, back home."""
+    return pairing.round_trips_strict(_raw_log(spark, data_dir), pairing.ITINERARY_SUMMARY)
+
+
+def round_trips_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips paired across trips and weekends of the whole log."""
+    return pairing.round_trips(leg_log(spark, data_dir), SEARCH_COLUMNS, per_trip=False)
+
+
+def departure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairing.departure_windows(_raw_log(spark, data_dir))
+
+
+def route_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairing.route_day_counts(_raw_log(spark, data_dir))
+
+
+def top_trips_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.top_trips_per_trip(_raw_log(spark, data_dir))
+
+
+def cheapest_trip_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.cheapest_trip_per_destination(_raw_log(spark, data_dir))
+
+
+def weekend_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.weekend_price_calendar(_raw_log(spark, data_dir))
+
+
+def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.trip_summary(_raw_log(spark, data_dir), _trips(spark, data_dir))
+
+
+# Row-level derivations and reports over the leg log -----------------------------
+
+def lowcost_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.lowcost_flags(_raw_log(spark, data_dir))
+
+
+def leg_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.leg_labels(_raw_log(spark, data_dir))
+
+
+def leg_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.leg_time_parts(_raw_log(spark, data_dir))
+
+
+def total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.total_fare(_raw_log(spark, data_dir))
+
+
+def destination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.destination_coverage(_raw_log(spark, data_dir))
+
+
+def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.carrier_share(_raw_log(spark, data_dir))
+
+
+def lowcost_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.lowcost_share_by_route(_raw_log(spark, data_dir))
+
+
+def route_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.route_fare_stats(_raw_log(spark, data_dir))
+
+
+def unpriced_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.unpriced_legs(_raw_log(spark, data_dir))
+
+
+def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.hourly_departures(_raw_log(spark, data_dir))
+
+
+def codeshare_wetlease_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.codeshare_wetlease_legs(_raw_log(spark, data_dir))
+
+
+def fare_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.fare_by_lead_time(_raw_log(spark, data_dir))
+
+
+def fare_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.fare_per_km(_raw_log(spark, data_dir))
+
+
+def duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.duplicate_runs(_raw_log(spark, data_dir))
+
+
+def log_airport_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.log_airport_variants(_raw_log(spark, data_dir))
+
+
+def carrier_fare_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.carrier_fare_ranking(_raw_log(spark, data_dir))
+
+
+def log_trip_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.log_trip_consistency(_raw_log(spark, data_dir), _trips(spark, data_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_fare_quantiles(_raw_log(spark, data_dir))
+
+
+def approx_destination_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_destination_count(_raw_log(spark, data_dir))
+
+
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.frequent_routes(_raw_log(spark, data_dir))
+
+
+def fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated fares of the unpriced logged legs."""
+    return estimate_missing_fares(_raw_log(spark, data_dir))
+
+
+# Collection from landed responses ------------------------------------------------
+
+def validated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips; invalid ones are also written to the trip quarantine."""
+    checked = search.validate_trips(_trips(spark, data_dir))
+    path = f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={run_id()}"
+    publish.write_report(checked.filter(~F.col("valid")), path)
+    return checked
+
+
+def outbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.outbound_requests(search.valid_trips(_trips(spark, data_dir)))
+
+
+def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_by_kind(_schedule(spark, data_dir), _fares(spark, data_dir))
+
+
+def outbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    legs = _run(spark, data_dir).outbound_legs
+    return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+                       "departureTime", "arrivalTime", "home", "hour", "stops", "arrivalTerminal")
+
+
+def destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).destinations
+
+
+def inbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).inbound_requests
+
+
+def inbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    legs = _run(spark, data_dir).inbound_legs
+    return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+                       "departureTime", "arrivalTime", "destination", "home")
+
+
+def return_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    valid = run.validated.filter("valid")
+    kept = scans.return_candidates(run.inbound_legs, run.inbound_requests, valid)
+    return kept.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+                       "departureTime", "arrivalTime")
+
+
+def fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).fare_requests
+
+
+def first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).priced.select(*quotes.FARE_KEYS, "min_fare", "outcome")
+
+
+def quote_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return quotes.quote_order_gap(run.fare_requests, landed(_fares(spark, data_dir)))
+
+
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).rejects
+
+
+def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).airports.select("trip_id", "fs", "name", "city", "countryName", "latitude",
+                                                  "longitude")
+
+
+def airline_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).airlines.select("trip_id", "fs", "name")
+
+
+def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return health.response_health(run.outbound_answered, run.inbound_answered, run.priced)
+
+
+def appendix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return dimensions.appendix_conflicts(run.outbound_answered, run.inbound_answered)
+
+
+def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.late_responses(_schedule(spark, data_dir), _fares(spark, data_dir))
+
+
+def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole collection run: enriched legs of every valid trip, appended to
+    the collected leg log (each trip once, even over reruns), with the reject
+    report and the trip quarantine written alongside."""
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
+    stamp = run_id()
+    publish.write_report(run.validated.filter(~F.col("valid")),
+                         f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={stamp}")
+    publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
+    publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")
+    return run.legs.select(*COLLECTED_COLUMNS)
+
+
+def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect legs from landed responses, then pair, price and rank each
+    trip's round trips; legs, itineraries and rejects are stored."""
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
+    stamp = run_id()
+    publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
+    publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")
+    trips_found = pairing.round_trips(run.legs, pairing.ITINERARY_COLUMNS)
+    publish.append_itineraries(spark, trips_found, storage.output_path(spark, "search_itineraries", data_dir))
+    return pairing.round_trips(run.legs, SEARCH_COLUMNS)
+
+
+# Loading, storing and publishing --------------------------------------------------
+
+def load_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed leg log, written partitioned by departure date and direction,
+    with unparsable rows written to the quarantine; returns the typed rows
+    read back from the written table."""
+    typed, quarantine = split_leg_log(_raw_log(spark, data_dir))
+    stamp = run_id()
+    typed_path = f"{storage.output_path(spark, 'leg_log_typed', data_dir)}/run={stamp}"
+    (typed.withColumn("departure_date", F.to_date("departureTime"))
+     .sortWithinPartitions("departure_date", "direction")
+     .write.partitionBy("departure_date", "direction").parquet(typed_path))
+    publish.write_report(quarantine, f"{storage.output_path(spark, 'leg_log_quarantine', data_dir)}/run={stamp}")
+    return spark.read.parquet(typed_path).select(*LOADED_COLUMNS)
+
+
+def leg_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed legs appended as JSON lines in the log's layout and read back."""
+    typed, _ = split_leg_log(_raw_log(spark, data_dir))
+    path = f"{storage.output_path(spark, 'leg_log_export', data_dir)}/run={run_id()}"
+    append_json_lines(typed, path)
+    return read_exported(spark, path).select("trip_id", "carrierFsCode", "flightNumber", "departureTime", "minFare",
+                                             "fetchedAt")
+
+
+def merge_latest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-legs table after upserting the whole log."""
+    typed, _ = split_leg_log(_raw_log(spark, data_dir))
+    version = publish.merge_latest(spark, typed, storage.output_path(spark, "current_legs", data_dir))
+    return spark.read.parquet(version).select(*LOADED_COLUMNS)
+
+
+def append_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked round trips appended to the itinerary table with a load stamp."""
+    found = pairing.round_trips(leg_log(spark, data_dir), pairing.ITINERARY_COLUMNS)
+    appended = publish.append_itineraries(spark, found, storage.output_path(spark, "itineraries", data_dir))
+    return appended.select("trip_id", "flight_id", "inbound_flight_id", "min_total_fare", "is_true_total_price",
+                           "loaded_at")
+
+
+def itinerary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked round trips published as the view ``weekend_itineraries``."""
+    found = pairing.round_trips(leg_log(spark, data_dir), pairing.ITINERARY_SUMMARY)
+    view = publish.publish_view(spark, found, "weekend_itineraries")
+    return view.select("trip_id", "flight_id", "inbound_flight_id", "min_total_fare", "expires_at")
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_paths(spark, job, data_dir):
+    # Sinks are tied to the checkpoint folder, so a new checkpoint starts new
+    # sinks and a restart with the same checkpoint resumes the same ones.
+    tag = storage.dataset_tag(data_dir + "|" + checkpoint_root(spark))
+    return f"{storage.store_root(spark)}/streams/{job}/{tag}", batches.checkpoint_location(spark, job, tag)
+
+
+def leg_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ck = _stream_paths(spark, "leg_log_ingest", data_dir)
+    typed, _ = streams.ingest_leg_log(spark, table_path(data_dir, "leg_log"), root + "/typed",
+                                      root + "/quarantine", ck)
+    return typed.select("trip_id", "carrierFsCode", "flightNumber", "departureTime", "minFare", "fetchedAt")
+
+
+def responses_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ck = _stream_paths(spark, "responses_decode", data_dir)
+    out = streams.decode_responses_stream(spark, table_path(data_dir, "schedule_responses"),
+                                          _trips(spark, data_dir), root, ck)
+    return out
+
+
+def fares_stream_first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ck = _stream_paths(spark, "fares_first_quote", data_dir)
+    return streams.first_quote_stream(spark, table_path(data_dir, "fare_responses"), root, ck)
+
+
+def round_trips_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ck = _stream_paths(spark, "round_trips_on_arrival", data_dir)
+    return streams.round_trips_on_arrival(spark, table_path(data_dir, "leg_log"), root, ck, SEARCH_COLUMNS)
