@@ -9,6 +9,7 @@ folder, and never delete anything.
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,14 @@ def _fares(spark, data_dir):
     return read_table(spark, data_dir, "fare_responses")
 
 
-def _run(spark, data_dir, fetched_at=None):
+def _persist(df: DataFrame) -> DataFrame:
+    # Memory and disk: a lost executor's blocks are recomputed from lineage.
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _run(spark, data_dir, fetched_at=None, materialize=None):
     return collect(_trips(spark, data_dir), _schedule(spark, data_dir), _fares(spark, data_dir),
-                   fetched_at=fetched_at)
+                   fetched_at=fetched_at, materialize=materialize)
 
 
 # Round trips from the leg log ------------------------------------------------
@@ -290,7 +296,7 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole collection run: enriched legs of every valid trip, appended to
     the collected leg log (each trip once, even over reruns), with the reject
     report and the trip quarantine written alongside."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_persist)
     stamp = run_id()
     publish.write_report(run.validated.filter(~F.col("valid")),
                          f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={stamp}")
@@ -302,13 +308,14 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect legs from landed responses, then pair, price and rank each
     trip's round trips; legs, itineraries and rejects are stored."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_persist)
     stamp = run_id()
     publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
     publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")
-    trips_found = pairing.round_trips(run.legs, pairing.ITINERARY_COLUMNS)
-    publish.append_itineraries(spark, trips_found, storage.output_path(spark, "search_itineraries", data_dir))
-    return pairing.round_trips(run.legs, SEARCH_COLUMNS)
+    found = pairing.pair_legs(run.legs).drop("_otag", "_itag")
+    appended = publish.append_itineraries(spark, found, storage.output_path(spark, "search_itineraries", data_dir))
+    return appended.orderBy("min_total_fare", F.col("flight_id").asc_nulls_last(),
+                            F.col("inbound_flight_id").asc_nulls_last()).select(*SEARCH_COLUMNS)
 
 
 # Loading, storing and publishing --------------------------------------------------

@@ -1,5 +1,7 @@
 """Normalising legs from either the raw log (texts) or a typed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,16 @@ def ensure_columns(df: DataFrame, columns: dict) -> DataFrame:
     return out
 
 
-def row_tag(df: DataFrame) -> F.Column:
+def row_tag(df: DataFrame, columns: Sequence[str]) -> F.Column:
     """A deterministic 64-bit tag per row, used to spread hot keys over
-    salt buckets and to break sort ties. It hashes the row's content and,
-    when present, its source identity column, so recomputing a lost task
-    assigns every row the same tag again."""
-    cols = [F.col(c) for c, t in df.dtypes if not t.startswith("map")]
-    return F.xxhash64(*cols)
+    salt buckets and to break sort ties. It hashes the row's source identity
+    when the scan provides one (so identical copies still differ), else the
+    given columns, which the caller reads anyway; hashing only those keeps
+    column pruning intact. Recomputing a lost task assigns every row the same
+    tag again."""
+    if ROW_ID in df.columns:
+        return F.xxhash64(F.col(ROW_ID))
+    return F.xxhash64(*[F.col(c) for c in columns if c in df.columns])
 
 
 def with_source_row_id(df: DataFrame) -> DataFrame:

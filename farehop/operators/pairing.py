@@ -52,6 +52,14 @@ INBOUND_COLUMNS = ["inbound_" + c for c in SIDE_COLUMNS if c != "arrival_city_la
 PAIR_COLUMNS = ["min_total_fare", "outbound_flights_per_day", "inbound_flights_per_day", "is_true_total_price"]
 ITINERARY_COLUMNS = ["trip_id"] + SIDE_COLUMNS + INBOUND_COLUMNS + PAIR_COLUMNS
 
+# Leg columns the pairing reads.
+USED_COLUMNS = [
+    "trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
+    "departureTime", "arrivalTime", "direction", "minFare", "carrier_name",
+    "departure_name", "departure_city", "departure_countryName", "departure_latitude", "departure_longitude",
+    "arrival_name", "arrival_city", "arrival_countryName", "arrival_latitude", "arrival_longitude",
+]
+
 # The compact itinerary used by the per-trip reports.
 ITINERARY_SUMMARY = [
     "trip_id", "flight_id", "departureAirportFsCode", "arrivalAirportFsCode", "arrival_city_lat_lon",
@@ -138,7 +146,7 @@ def pair_legs(
         legs = legs.filter(F.col("carrier_name").isin(list(carriers)))
     if distinct_rows:
         legs = legs.drop(ROW_ID).distinct()
-    legs = legs.withColumn("_tag", row_tag(legs))
+    legs = legs.withColumn("_tag", row_tag(legs, USED_COLUMNS))
 
     hour = F.hour("departureTime")
     out_legs = legs.filter((F.col("direction") == "outbound") & hour.between(*outbound_hours))

@@ -9,7 +9,7 @@ The phases are one lazy plan; the barrier between outbound and return
 collection is the aggregation of destinations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -48,20 +48,28 @@ class Collection:
 def collect(trips: DataFrame, schedule_responses: DataFrame, fare_responses: DataFrame,
             homes: Sequence[str] = HOME_AIRPORTS, hours: Sequence[int] = OUTBOUND_REQUEST_HOURS,
             market: Sequence[str] = FARE_MARKET, on_missing: str = "drop_trip",
-            fetched_at: datetime | None = None) -> Collection:
+            fetched_at: datetime | None = None,
+            materialize: Callable[[DataFrame], DataFrame] | None = None) -> Collection:
     """Plans a collection run. ``legs`` are the enriched legs; with
-    ``fetched_at`` they carry it as the fetchedAt stamp."""
+    ``fetched_at`` they carry it as the fetchedAt stamp.
+
+    Several outputs read the same decoded responses (legs, dimensions,
+    reject reports). ``materialize``, e.g. ``DataFrame.persist``, is applied
+    to the decoded request answers (without the raw bodies), to the priced
+    fare requests and to the enriched legs so that each body is decoded once
+    per run however many outputs are written."""
+    keep = materialize or (lambda df: df)
     validated = search.validate_trips(trips, homes)
     valid = validated.filter("valid")
     landed_schedule = landed(schedule_responses)
     landed_fares = landed(fare_responses)
 
     out_req = search.outbound_requests(valid, hours)
-    out_ans = scans.answer(out_req, landed_schedule)
+    out_ans = keep(scans.answer(out_req, landed_schedule).drop("body"))
     out_legs = scans.scan_legs(out_ans, ["trip_id", "home", "home_position", "hour", "request_path"])
     dests = search.destinations(out_legs)
     in_req = search.inbound_requests(dests, valid)
-    in_ans = scans.answer(in_req, landed_schedule)
+    in_ans = keep(scans.answer(in_req, landed_schedule).drop("body"))
     in_legs = scans.scan_legs(in_ans, ["trip_id", "destination", "home", "home_position", "request_path"])
 
     leg_fields = ["trip_id"] + scans.LEG_FIELDS
@@ -70,13 +78,14 @@ def collect(trips: DataFrame, schedule_responses: DataFrame, fare_responses: Dat
         .unionByName(in_legs.select(*leg_fields).withColumn("direction", F.lit("inbound")))
     )
     fare_req = search.fare_requests(both, market)
-    priced = quotes.price_requests(fare_req, landed_fares)
+    priced = keep(quotes.price_requests(fare_req, landed_fares).drop("body"))
     airports = dimensions.airport_dimension(out_ans, in_ans)
     airlines = dimensions.airline_dimension(out_ans, in_ans)
     legs = enrich.enrich_legs(both, priced, airports, airlines, on_missing=on_missing)
     legs = legs.select(*OUTPUT_ORDER, *[c for c in legs.columns if c not in OUTPUT_ORDER])
     if fetched_at is not None:
         legs = legs.withColumn("fetchedAt", F.lit(fetched_at.replace(microsecond=0)).cast("timestamp_ntz"))
+    legs = keep(legs)
     rejects = health.rejected_requests(out_ans, in_ans, priced)
     return Collection(validated, out_req, out_ans, out_legs, dests, in_req, in_ans, in_legs,
                       fare_req, priced, airports, airlines, legs, rejects)
