@@ -51,8 +51,7 @@ def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | No
     return None
 
 
-def write_batch_once(spark: SparkSession, root: str, batch_id: int, parts: dict[str, DataFrame],
-                     partition_by: dict[str, list[str]] | None = None) -> bool:
+def write_batch_once(spark: SparkSession, root: str, batch_id: int, parts: dict[str, DataFrame]) -> bool:
     """Writes the named parts of one micro-batch unless the batch already has
     a committed attempt. The ``done`` marker is written last and makes the
     attempt visible to readers."""
@@ -60,10 +59,7 @@ def write_batch_once(spark: SparkSession, root: str, batch_id: int, parts: dict[
         return False
     path = f"{_batch_dir(root, batch_id)}/attempt={run_id()}"
     for name, df in parts.items():
-        writer = df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write
-        if partition_by and name in partition_by:
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(f"{path}/{name}")
+        df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.parquet(f"{path}/{name}")
     spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.parquet(f"{path}/done")
     return True
 

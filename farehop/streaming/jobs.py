@@ -70,8 +70,9 @@ def _per_trip_refresh(spark: SparkSession, source: str, sink_root: str, checkpoi
             return
         batch = batch.withColumn(batches.TRIP_BUCKET, batches.trip_bucket("trip_id"))
         trips = batch.select("trip_id", batches.TRIP_BUCKET).distinct()
-        # The raw history is partitioned by a bucket of trip_id; only the
-        # buckets of touched trips (a bounded list of small ints) are read.
+        # The raw history is stored sorted by a bucket of trip_id, so the
+        # filter on the touched buckets (a bounded list of small ints) skips
+        # most row groups through their min/max statistics.
         buckets = [r[0] for r in trips.select(batches.TRIP_BUCKET).distinct().collect()]
         history = batches.read_part(spark, sink_root, "raw")
         seen = batch
@@ -80,8 +81,8 @@ def _per_trip_refresh(spark: SparkSession, source: str, sink_root: str, checkpoi
             seen = old.unionByName(batch)
         affected = seen.join(trips.select("trip_id"), "trip_id", "left_semi").drop(batches.TRIP_BUCKET)
         batches.write_batch_once(spark, sink_root, batch_id,
-                                 {"raw": batch, "keys": trips.select("trip_id"), "rows": compute(affected)},
-                                 partition_by={"raw": [batches.TRIP_BUCKET]})
+                                 {"raw": batch.sortWithinPartitions(batches.TRIP_BUCKET),
+                                  "keys": trips.select("trip_id"), "rows": compute(affected)})
 
     (raw_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
