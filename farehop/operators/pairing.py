@@ -149,30 +149,58 @@ def pair_legs(
     legs = legs.withColumn("_tag", row_tag(legs, USED_COLUMNS))
 
     hour = F.hour("departureTime")
-    out_legs = legs.filter((F.col("direction") == "outbound") & hour.between(*outbound_hours))
-    ret_legs = legs.filter(hour.between(*return_hours))
+    is_out = (F.col("direction") == "outbound") & hour.between(*outbound_hours)
+    is_ret = hour.between(*return_hours)
     if require_inbound:
-        ret_legs = ret_legs.filter(F.col("direction") == "inbound")
+        is_ret = is_ret & (F.col("direction") == "inbound")
+    legs = legs.filter(is_out | is_ret)
 
-    o = _side(out_legs, "", lowcost, "arrivalAirportFsCode", "departureAirportFsCode", count_by_date)
-    i = _side(ret_legs, "inbound_", lowcost, "departureAirportFsCode", "arrivalAirportFsCode", count_by_date)
+    o = _side(legs.filter(is_out), "", lowcost, "arrivalAirportFsCode", "departureAirportFsCode", count_by_date)
+    i = _side(legs.filter(is_ret), "inbound_", lowcost, "departureAirportFsCode", "arrivalAirportFsCode",
+              count_by_date)
 
     # Join keys: destination, optionally trip and home (outbound origin equals
     # return arrival).
-    o_keys, i_keys = ["_dest"], ["_dest"]
+    keys = ["_dest"]
     if per_trip:
         o = o.withColumn("_trip", F.col("trip_id"))
         i = i.withColumn("_trip", F.col("inbound_trip_id"))
-        o_keys, i_keys = ["_trip"] + o_keys, ["_trip"] + i_keys
+        keys = ["_trip"] + keys
     if same_home:
         o = o.withColumn("_home", F.col("_other"))
         i = i.withColumn("_home", F.col("inbound__other"))
-        o_keys, i_keys = o_keys + ["_home"], i_keys + ["_home"]
-    keys = o_keys
+        keys = keys + ["_home"]
 
-    # Small per-group aggregates, partially aggregated before their shuffle.
-    o_day = o.groupBy(*keys, "_gday", "_other").agg(F.count(F.lit(1)).alias("_n_od"))
-    i_day = i.groupBy(*keys, "inbound__gday", "inbound__other").agg(F.count(F.lit(1)).alias("_n_id"))
+    # One pass over the legs gives both sides' per-group counts: every leg is
+    # exploded into the group key of each side it qualifies for, and a single
+    # partially aggregated count follows. The four uses below share it.
+    dep = F.col("departureTime")
+    group_day = F.to_date(dep) if count_by_date else F.dayofmonth(dep)
+
+    def side_key(side, dest, other):
+        fields = [F.lit(side).alias("side")]
+        if per_trip:
+            fields.append(F.col("trip_id").alias("_trip"))
+        fields.append(F.col(dest).alias("_dest"))
+        if same_home:
+            fields.append(F.col(other).alias("_home"))
+        fields += [group_day.alias("_gday"), F.col(other).alias("_other")]
+        return F.struct(*fields)
+
+    sides = F.array(
+        F.when(is_out, side_key("o", "arrivalAirportFsCode", "departureAirportFsCode")),
+        F.when(is_ret, side_key("i", "departureAirportFsCode", "arrivalAirportFsCode")),
+    )
+    counts = (
+        legs.select(F.explode(F.filter(sides, lambda k: k.isNotNull())).alias("k"))
+        .select("k.*")
+        .groupBy("side", *keys, "_gday", "_other")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    o_day = counts.filter(F.col("side") == "o").select(*keys, "_gday", "_other", F.col("_n").alias("_n_od"))
+    i_day = counts.filter(F.col("side") == "i").select(
+        *keys, F.col("_gday").alias("inbound__gday"), F.col("_other").alias("inbound__other"),
+        F.col("_n").alias("_n_id"))
     n_o = o_day.groupBy(*keys).agg(F.sum("_n_od").alias("_n_o"))
     n_i = i_day.groupBy(*keys).agg(F.sum("_n_id").alias("_n_i"))
     per_key = n_o.join(n_i, keys).withColumn(
