@@ -9,12 +9,11 @@ folder, and never delete anything.
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehop.operators import dimensions, health, log_reports, pairing, quotes, scans, search, sketches
-from farehop.operators.fare_model import estimate_missing_fares
+from farehop.operators.fare_model import estimate_missing_fares, with_estimated_fares
 from farehop.operators.legs import with_source_row_id
 from farehop.plans import publish
 from farehop.plans.collect import collect
@@ -61,9 +60,11 @@ def _fares(spark, data_dir):
     return read_table(spark, data_dir, "fare_responses")
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    # Memory and disk: a lost executor's blocks are recomputed from lineage.
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _staging(spark: SparkSession):
+    """Stages each decoded intermediate of a collection run once, for jobs
+    that write several outputs from the same run."""
+    counter = iter(range(1_000_000))
+    return lambda df: storage.stage(spark, df, f"collect-{next(counter)}")
 
 
 def _run(spark, data_dir, fetched_at=None, materialize=None):
@@ -206,6 +207,17 @@ def fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_missing_fares(_raw_log(spark, data_dir))
 
 
+def estimated_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's round trips ranked with estimated fares standing in for
+    missing ones, so unpriced trips no longer rank first; ``estimated`` says
+    whether either leg's fare is an estimate."""
+    legs = with_estimated_fares(leg_log(spark, data_dir))
+    pairs = pairing.pair_legs(legs, extra=["fare_estimated"]).withColumn(
+        "estimated", F.col("fare_estimated") | F.col("inbound_fare_estimated"))
+    return pairing.rank_itineraries(pairs, ["trip_id", "flight_id", "inbound_flight_id", "minFare",
+                                            "inbound_minFare", "min_total_fare", "estimated"])
+
+
 # Collection from landed responses ------------------------------------------------
 
 def validated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +308,7 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole collection run: enriched legs of every valid trip, appended to
     the collected leg log (each trip once, even over reruns), with the reject
     report and the trip quarantine written alongside."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_persist)
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_staging(spark))
     stamp = run_id()
     publish.write_report(run.validated.filter(~F.col("valid")),
                          f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={stamp}")
@@ -308,7 +320,7 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect legs from landed responses, then pair, price and rank each
     trip's round trips; legs, itineraries and rejects are stored."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_persist)
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_staging(spark))
     stamp = run_id()
     publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
     publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")

@@ -58,10 +58,25 @@ def estimate_missing_fares(log: DataFrame, min_support: int = 3) -> DataFrame:
     priced legs of the same log."""
     rows = log.withColumn("fare", fare_number("minFare"))
     model = fit(rows.filter(F.col("fare").isNotNull()))
-    missing = rows.filter(F.col("fare").isNull()).select(
-        "trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
-        "arrivalAirportFsCode", "departureTime")
-    return predict(missing, model, min_support)
+    missing = rows.filter(F.col("fare").isNull()).select(*IDENTITY)
+    return predict(missing, model, min_support).select(*IDENTITY, "estimated_fare", "basis", "support")
+
+
+IDENTITY = ["trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
+            "arrivalAirportFsCode", "departureTime"]
+
+
+def with_estimated_fares(log: DataFrame, min_support: int = 3) -> DataFrame:
+    """The log with every missing fare replaced by its estimate and
+    ``fare_estimated`` marking the replaced rows. Estimates are joined back
+    by leg identity through the per-group mean tables, so copies of a leg
+    get the same estimate."""
+    rows = log.withColumn("fare", fare_number("minFare"))
+    model = fit(rows.filter(F.col("fare").isNotNull()))
+    scored = predict(rows, model, min_support)
+    return scored.withColumn("fare_estimated", F.col("fare").isNull()).withColumn(
+        "minFare", F.coalesce(F.col("fare"), F.col("estimated_fare"))).drop("fare", "estimated_fare", "basis",
+                                                                             "support")
 
 
 def holdout_error(log: DataFrame, fraction: float = 0.2, seed: int = 7, min_support: int = 3) -> DataFrame:

@@ -71,7 +71,7 @@ ITINERARY_SUMMARY = [
 
 
 def _side(legs: DataFrame, prefix: str, lowcost: Sequence[str], key: str, other: str,
-          count_by_date: bool) -> DataFrame:
+          count_by_date: bool, extra: Sequence[str] = ()) -> DataFrame:
     """Projects one side of the pair: output columns with a prefix, plus the
     hidden join and grouping columns."""
     dep = F.col("departureTime")
@@ -107,6 +107,7 @@ def _side(legs: DataFrame, prefix: str, lowcost: Sequence[str], key: str, other:
     return legs.select(
         F.col("trip_id").alias(prefix + "trip_id"),
         *[cols[c].alias(prefix + c) for c in names],
+        *[F.col(c).alias(prefix + c) for c in extra],
         F.col(key).alias("_dest"),
         F.col(other).alias(prefix + "_other"),
         group_day.alias(prefix + "_gday"),
@@ -137,9 +138,12 @@ def pair_legs(
     unpriced_last: bool = False,
     pairs_per_task: int = 2_000_000,
     max_buckets: int = 4096,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """All itineraries of ``legs`` with the hidden tie-break columns
-    ``_otag`` and ``_itag``; see :func:`round_trips` for the sorted result."""
+    ``_otag`` and ``_itag``; see :func:`round_trips` for the sorted result.
+    ``extra`` names further leg columns carried to the output, as ``c`` for
+    the outbound leg and ``inbound_c`` for the return leg."""
     legs = ensure_columns(typed_legs(legs), LEG_ATTRIBUTES)
     legs = legs.filter(F.col("departureTime").isNotNull())
     if carriers is not None:
@@ -155,9 +159,10 @@ def pair_legs(
         is_ret = is_ret & (F.col("direction") == "inbound")
     legs = legs.filter(is_out | is_ret)
 
-    o = _side(legs.filter(is_out), "", lowcost, "arrivalAirportFsCode", "departureAirportFsCode", count_by_date)
+    o = _side(legs.filter(is_out), "", lowcost, "arrivalAirportFsCode", "departureAirportFsCode", count_by_date,
+              extra)
     i = _side(legs.filter(is_ret), "inbound_", lowcost, "departureAirportFsCode", "arrivalAirportFsCode",
-              count_by_date)
+              count_by_date, extra)
 
     # Join keys: destination, optionally trip and home (outbound origin equals
     # return arrival).
@@ -245,6 +250,7 @@ def pair_legs(
         "inbound_flights_per_day",
         F.when((F.col("outbound_flights_per_day") == 1) & (F.col("inbound_flights_per_day") == 1), F.lit("Y"))
         .otherwise(F.lit("N")).alias("is_true_total_price"),
+        *[F.col(p + c) for c in extra for p in ("", "inbound_")],
         F.col("_tag").alias("_otag"),
         F.col("inbound__tag").alias("_itag"),
     )

@@ -11,6 +11,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition size after coalescing; Parquet input splits
+    # of the same order keep tasks within executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     # Leg times are wall-clock texts; keep any zoned conversion neutral.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",

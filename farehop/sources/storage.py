@@ -9,7 +9,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehop.session import store_root
+from farehop.session import checkpoint_root, run_id, store_root
 
 COMMITTED = "_SUCCESS"
 
@@ -70,3 +70,12 @@ def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     path = next_version(spark, root)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and
+    returns it read back: later steps read the committed files instead of
+    recomputing the plan, and a lost executor costs no recomputation."""
+    path = f"{checkpoint_root(spark)}/farehop/staged/{run_id()}-{label}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

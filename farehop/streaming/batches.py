@@ -88,11 +88,9 @@ def current_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame |
     """Merge-on-read: per key, the rows of the latest batch that touched it."""
     touched = read_part(spark, root, "keys")
     rows = read_part(spark, root, "rows")
-    if touched is None:
+    if touched is None or rows is None:
         return None
     latest = touched.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    if rows is None:
-        return None
     return rows.join(latest, keys + [BATCH], "left_semi").drop(BATCH)
 
 

@@ -55,11 +55,13 @@ def first_quote_stream(spark: SparkSession, source: str, sink_root: str, checkpo
     (updates.writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     rows = batches.read_part(spark, sink_root, "rows")
+    if rows is None:
+        return spark.createDataFrame([], "trip_id bigint, request_path string, min_fare double, fetched_at timestamp_ntz")
     return batches.latest_by_key(rows, ["trip_id", "request_path"])
 
 
 def _per_trip_refresh(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
-                      compute, max_files: int | None) -> DataFrame | None:
+                      compute, max_files: int | None) -> DataFrame:
     """Shared loop: each batch lands its raw rows in a bronze part, then
     recomputes the complete result of every trip the batch touched from all
     raw rows of those trips, and records the touched trips."""
@@ -86,11 +88,15 @@ def _per_trip_refresh(spark: SparkSession, source: str, sink_root: str, checkpoi
 
     (raw_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-    return batches.current_rows(spark, sink_root, ["trip_id"])
+    current = batches.current_rows(spark, sink_root, ["trip_id"])
+    if current is None:
+        # No batch has landed yet: the result of an empty input.
+        current = compute(spark.read.schema(raw_stream.schema).parquet(source).limit(0))
+    return current
 
 
 def round_trips_on_arrival(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
-                           columns=pairing.ITINERARY_SUMMARY, max_files: int | None = None) -> DataFrame | None:
+                           columns=pairing.ITINERARY_SUMMARY, max_files: int | None = None) -> DataFrame:
     """Keeps each trip's ranked round trips equal to the batch query over
     all of the trip's logged legs, replacing them whenever its legs change."""
     return _per_trip_refresh(spark, source, sink_root, checkpoint,
@@ -98,7 +104,7 @@ def round_trips_on_arrival(spark: SparkSession, source: str, sink_root: str, che
 
 
 def decode_responses_stream(spark: SparkSession, source: str, trips: DataFrame, sink_root: str,
-                            checkpoint: str, max_files: int | None = None) -> DataFrame | None:
+                            checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Decodes landed schedule responses into outbound and return legs as they
     arrive. A later fetch of a path supersedes an earlier one, so each batch
     recomputes the scans of the trips it touched from all their responses."""

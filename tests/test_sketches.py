@@ -78,3 +78,17 @@ def test_fare_estimates_beat_the_overall_mean(spark):
     est = estimate_missing_fares(log)
     assert est.filter("estimated_fare IS NULL").count() == 0
     assert est.count() == log.filter(fare_number("minFare").isNull()).count()
+
+
+def test_estimated_round_trips_keep_pairs_and_priced_totals(spark):
+    base = data_dir("sf0.01")
+    plain = {(r.trip_id, r.flight_id, r.inbound_flight_id): r.min_total_fare
+             for r in jobs.round_trips(spark, base).collect()}
+    est = jobs.estimated_round_trips(spark, base).collect()
+    assert len(est) == jobs.round_trips(spark, base).count()
+    for r in est:
+        assert r.min_total_fare is not None and r.min_total_fare > 0
+        if not r.estimated:
+            assert plain[(r.trip_id, r.flight_id, r.inbound_flight_id)] == r.min_total_fare
+    totals = [r.min_total_fare for r in est]
+    assert totals == sorted(totals)
