@@ -256,6 +256,24 @@ def pair_legs(
     )
 
 
+def pair_load(legs: DataFrame, per_trip: bool = True, pairs_per_task: int = 2_000_000,
+              max_buckets: int = 4096, outbound_hours=OUTBOUND_PAIR_HOURS,
+              return_hours=RETURN_PAIR_HOURS) -> DataFrame:
+    """Per pairing key: outbound legs, return legs, pairs and the salt
+    buckets the pairing will use. A planning report for sizing
+    ``pairs_per_task``; it reads only the small per-side aggregates."""
+    legs = typed_legs(legs).filter(F.col("departureTime").isNotNull())
+    hour = F.hour("departureTime")
+    keys = ["trip_id"] if per_trip else []
+    o = legs.filter((F.col("direction") == "outbound") & hour.between(*outbound_hours)).groupBy(
+        *keys, F.col("arrivalAirportFsCode").alias("destination")).agg(F.count(F.lit(1)).alias("outbound_legs"))
+    i = legs.filter(hour.between(*return_hours)).groupBy(
+        *keys, F.col("departureAirportFsCode").alias("destination")).agg(F.count(F.lit(1)).alias("return_legs"))
+    both = o.join(i, keys + ["destination"])
+    return both.withColumn("pairs", F.col("outbound_legs") * F.col("return_legs")).withColumn(
+        "buckets", _buckets(F.col("outbound_legs"), F.col("return_legs"), pairs_per_task, max_buckets))
+
+
 def rank_itineraries(pairs: DataFrame, columns: Sequence[str] = ITINERARY_COLUMNS) -> DataFrame:
     """Cheapest first. Flight ids and the row tags break ties so that the
     range partitioning of the sort can split a run of equal totals (all the

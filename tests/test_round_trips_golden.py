@@ -96,3 +96,51 @@ def test_route_day_counts_match_pairs(spark):
     assert counts[("outbound", 14, "LGW", "BBB")] == 4
     assert counts[("outbound", 14, "STN", "DDD")] == 2
     assert counts[("return", 16, "BBB", "STN")] == 2
+
+
+def hub_log(spark):
+    """A made-up log where one destination carries a third of the outbound legs
+    and many returns, with exact copies of some rows."""
+    rows = []
+    for n in range(300):
+        dest = "HUB" if n % 3 == 0 else f"D{n % 17:02d}"
+        rows.append((1, "FR", str(1000 + n), "STN", dest, f"2019-06-14T{17 + n % 5}:{n % 60:02d}:00.000",
+                     f"{10 + n % 40}.5", "outbound"))
+    for n in range(120):
+        src = "HUB" if n % 2 == 0 else f"D{n % 17:02d}"
+        rows.append((1, "U2", str(5000 + n), src, "LTN", f"2019-06-16T{16 + n % 7}:{n % 60:02d}:00.000",
+                     "NaN" if n % 9 == 0 else f"{20 + n % 30}.0", "inbound"))
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "trip_id bigint, carrierFsCode string, flightNumber string, "
+                               "departureAirportFsCode string, arrivalAirportFsCode string, departureTime string, "
+                               "minFare string, direction string")
+    return df.withColumn("arrivalTime", df.departureTime).withColumn("carrier_name", df.carrierFsCode)
+
+
+def brute_force(rows):
+    """Pairs by nested loops over plain Python rows."""
+    def hour(t):
+        return int(t[11:13])
+    out = [r for r in rows if r.direction == "outbound" and 17 <= hour(r.departureTime) <= 21]
+    ret = [r for r in rows if 16 <= hour(r.departureTime) <= 22]
+    pairs = []
+    for o in out:
+        for i in ret:
+            if o.trip_id == i.trip_id and o.arrivalAirportFsCode == i.departureAirportFsCode:
+                fo = None if o.minFare == "NaN" else int(float(o.minFare) + 0.5)
+                fi = None if i.minFare == "NaN" else int(float(i.minFare) + 0.5)
+                pairs.append((o.carrierFsCode + o.flightNumber + " " + o.departureTime[:10],
+                              i.carrierFsCode + i.flightNumber + " " + i.departureTime[:10],
+                              0 if fo is None or fi is None else fo + fi))
+    from collections import Counter
+    return Counter(pairs)
+
+
+def test_hot_destination_is_salted_and_exact(spark):
+    from collections import Counter
+    log = hub_log(spark)
+    load = {r.destination: r.buckets for r in pairing.pair_load(log, pairs_per_task=200).collect()}
+    assert load["HUB"] > 10 and max(v for k, v in load.items() if k != "HUB") < load["HUB"]
+    got = Counter((r.flight_id, r.inbound_flight_id, r.min_total_fare)
+                  for r in pairing.round_trips(log, pairs_per_task=200).collect())
+    assert got == brute_force(log.collect())
