@@ -91,6 +91,12 @@ def round_trips_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.round_trips_strict(_raw_log(spark, data_dir), pairing.ITINERARY_SUMMARY)
 
 
+def round_trips_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's round trips over the current legs only: a leg appended
+    again by a rerun counts once, with its latest fetch."""
+    return pairing.round_trips(_raw_log(spark, data_dir), pairing.ITINERARY_SUMMARY, latest_only=True)
+
+
 def round_trips_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trips paired across trips and weekends of the whole log."""
     return pairing.round_trips(leg_log(spark, data_dir), SEARCH_COLUMNS, per_trip=False)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehop.functions import fare_number, parse_leg_time
+from farehop.functions import fare_number, parse_fetch_time, parse_leg_time
 
 ROW_ID = "_row_id"
 
@@ -19,6 +19,8 @@ def typed_legs(legs: DataFrame) -> DataFrame:
     for c in ("departureTime", "arrivalTime"):
         if c in types and types[c] == "string":
             out = out.withColumn(c, parse_leg_time(c))
+    if types.get("fetchedAt") == "string":
+        out = out.withColumn("fetchedAt", parse_fetch_time("fetchedAt"))
     if "minFare" in types:
         if types["minFare"] == "string":
             out = out.withColumn("minFare", fare_number("minFare"))
@@ -63,3 +65,23 @@ LEG_ATTRIBUTES = {
     "arrival_latitude": T.DoubleType(), "arrival_longitude": T.DoubleType(),
     "carrier_name": T.StringType(), "minFare": T.DoubleType(), "direction": T.StringType(),
 }
+
+
+LEG_IDENTITY = ["trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
+                "arrivalAirportFsCode", "departureTime"]
+
+
+def latest_legs(typed: DataFrame, identity: Sequence[str] = LEG_IDENTITY) -> DataFrame:
+    """Each leg once: the row with the greatest fetchedAt, then the greatest
+    minFare (NULL lowest), then the greatest remaining columns, so the winner
+    never depends on input order or batching. A grouped ``max`` of the row
+    as a struct is associative and pre-aggregates map-side."""
+    identity = list(identity)
+    rest = [c for c in typed.columns if c not in identity and c not in ("fetchedAt", "minFare")]
+    order = ["fetchedAt", "minFare"] + rest
+    return (
+        typed.groupBy(*identity)
+        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
+        .select(*identity, *[F.col("_w." + c).alias(c) for c in order])
+        .select(*typed.columns)
+    )

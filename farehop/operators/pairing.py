@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from farehop.config import LOWCOST_CARRIERS, OUTBOUND_PAIR_HOURS, RETURN_PAIR_HOURS
 from farehop.functions import fare_int, flight_id, lat_lon_label, lowcost_flag, time_of_day
-from farehop.operators.legs import LEG_ATTRIBUTES, ROW_ID, ensure_columns, row_tag, typed_legs
+from farehop.operators.legs import LEG_ATTRIBUTES, ROW_ID, ensure_columns, latest_legs, row_tag, typed_legs
 
 # Per-side columns of an itinerary, in output order (without prefix).
 SIDE_COLUMNS = [
@@ -136,6 +136,7 @@ def pair_legs(
     distinct_rows: bool = False,
     count_by_date: bool = False,
     unpriced_last: bool = False,
+    latest_only: bool = False,
     pairs_per_task: int = 2_000_000,
     max_buckets: int = 4096,
     extra: Sequence[str] = (),
@@ -150,6 +151,9 @@ def pair_legs(
         legs = legs.filter(F.col("carrier_name").isin(list(carriers)))
     if distinct_rows:
         legs = legs.drop(ROW_ID).distinct()
+    if latest_only:
+        # Reruns append the same legs again; keep each leg's latest fetch.
+        legs = latest_legs(legs.drop(ROW_ID))
     legs = legs.withColumn("_tag", row_tag(legs, USED_COLUMNS))
 
     hour = F.hour("departureTime")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehop.operators.legs import LEG_IDENTITY, latest_legs
 from farehop.schemas import LEG_LOG
 from farehop.sources import storage
 from farehop.sources.leg_log import append_json_lines, read_leg_log_json
@@ -54,25 +55,6 @@ def publish_view(spark: SparkSession, itineraries: DataFrame, name: str,
     return spark.table(name)
 
 
-LEG_IDENTITY = ["trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
-                "arrivalAirportFsCode", "departureTime"]
-
-
-def latest_legs(typed: DataFrame, identity=LEG_IDENTITY) -> DataFrame:
-    """Each leg once: the row with the greatest fetchedAt, then the greatest
-    minFare (NULL lowest), then the greatest remaining columns, so the winner
-    never depends on input order or batching. A grouped ``max`` of the row
-    as a struct is associative and pre-aggregates map-side."""
-    rest = [c for c in typed.columns if c not in identity and c not in ("fetchedAt", "minFare")]
-    order = ["fetchedAt", "minFare"] + rest
-    return (
-        typed.groupBy(*identity)
-        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
-        .select(*identity, *[F.col("_w." + c).alias(c) for c in order])
-        .select(*typed.columns)
-    )
-
-
 def merge_latest(spark: SparkSession, typed: DataFrame, table_root: str, identity=LEG_IDENTITY) -> str:
     """Upserts legs into the current-legs table: the newest committed
     version and the new rows are merged by leg identity and written as the

@@ -144,3 +144,13 @@ def test_hot_destination_is_salted_and_exact(spark):
     got = Counter((r.flight_id, r.inbound_flight_id, r.min_total_fare)
                   for r in pairing.round_trips(log, pairs_per_task=200).collect())
     assert got == brute_force(log.collect())
+
+
+def test_latest_only_ignores_rerun_copies(spark):
+    from pyspark.sql import functions as F
+    once = legs_frame(spark).withColumn("fetchedAt", F.lit("2019-06-01 10:00:00"))
+    rerun = legs_frame(spark).withColumn("fetchedAt", F.lit("2019-06-02 10:00:00")).withColumn(
+        "minFare", F.lit("99.0"))
+    got = pairing.round_trips(once.unionByName(rerun), latest_only=True).collect()
+    assert len(got) == len(EXPECTED)
+    assert {r.minFare for r in got} == {99.0}
