@@ -67,9 +67,11 @@ def _staging(spark: SparkSession):
     return lambda df: storage.stage(spark, df, f"collect-{next(counter)}")
 
 
-def _run(spark, data_dir, fetched_at=None, materialize=None):
+def _run(spark, data_dir, fetched_at=None, staged=True):
+    """A collection run over a data folder. Staged runs write each decoded
+    intermediate once to the shared checkpoint folder when first used."""
     return collect(_trips(spark, data_dir), _schedule(spark, data_dir), _fares(spark, data_dir),
-                   fetched_at=fetched_at, materialize=materialize)
+                   fetched_at=fetched_at, materialize=_staging(spark) if staged else None)
 
 
 # Round trips from the leg log ------------------------------------------------
@@ -314,7 +316,7 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole collection run: enriched legs of every valid trip, appended to
     the collected leg log (each trip once, even over reruns), with the reject
     report and the trip quarantine written alongside."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_staging(spark))
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
     stamp = run_id()
     publish.write_report(run.validated.filter(~F.col("valid")),
                          f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={stamp}")
@@ -326,7 +328,7 @@ def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect legs from landed responses, then pair, price and rank each
     trip's round trips; legs, itineraries and rejects are stored."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None), materialize=_staging(spark))
+    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
     stamp = run_id()
     publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
     publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")

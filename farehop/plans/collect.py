@@ -10,7 +10,7 @@ collection is the aggregation of destinations.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,23 +26,104 @@ OUTPUT_ORDER = [
 ]
 
 
-@dataclass
 class Collection:
-    """Intermediate tables of one collection run, all lazy DataFrames."""
-    validated: DataFrame
-    outbound_requests: DataFrame
-    outbound_answered: DataFrame
-    outbound_legs: DataFrame
-    destinations: DataFrame
-    inbound_requests: DataFrame
-    inbound_answered: DataFrame
-    inbound_legs: DataFrame
-    fare_requests: DataFrame
-    priced: DataFrame
-    airports: DataFrame
-    airlines: DataFrame
-    legs: DataFrame
-    rejects: DataFrame
+    """The tables of one collection run, built lazily on first access.
+
+    Each table is a lazy DataFrame. With ``materialize`` (for example a
+    function writing the table to the shared checkpoint folder and reading it
+    back) the decoded request answers (without raw bodies), the priced fare
+    requests and the enriched legs are materialised once, the first time
+    they are used, so a job writing several outputs decodes every body once
+    and a job needing one output builds only what that output needs.
+    """
+
+    def __init__(self, trips: DataFrame, schedule_responses: DataFrame, fare_responses: DataFrame,
+                 homes: Sequence[str] = HOME_AIRPORTS, hours: Sequence[int] = OUTBOUND_REQUEST_HOURS,
+                 market: Sequence[str] = FARE_MARKET, on_missing: str = "drop_trip",
+                 fetched_at: datetime | None = None,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None):
+        self._trips, self._schedule, self._fares = trips, schedule_responses, fare_responses
+        self._homes, self._hours, self._market = homes, hours, market
+        self._on_missing, self._fetched_at = on_missing, fetched_at
+        self._keep = materialize or (lambda df: df)
+
+    @cached_property
+    def validated(self) -> DataFrame:
+        return search.validate_trips(self._trips, self._homes)
+
+    @cached_property
+    def _valid(self) -> DataFrame:
+        return self.validated.filter("valid")
+
+    @cached_property
+    def _landed_schedule(self) -> DataFrame:
+        return landed(self._schedule)
+
+    @cached_property
+    def outbound_requests(self) -> DataFrame:
+        return search.outbound_requests(self._valid, self._hours)
+
+    @cached_property
+    def outbound_answered(self) -> DataFrame:
+        return self._keep(scans.answer(self.outbound_requests, self._landed_schedule).drop("body"))
+
+    @cached_property
+    def outbound_legs(self) -> DataFrame:
+        return scans.scan_legs(self.outbound_answered, ["trip_id", "home", "home_position", "hour", "request_path"])
+
+    @cached_property
+    def destinations(self) -> DataFrame:
+        return search.destinations(self.outbound_legs)
+
+    @cached_property
+    def inbound_requests(self) -> DataFrame:
+        return search.inbound_requests(self.destinations, self._valid)
+
+    @cached_property
+    def inbound_answered(self) -> DataFrame:
+        return self._keep(scans.answer(self.inbound_requests, self._landed_schedule).drop("body"))
+
+    @cached_property
+    def inbound_legs(self) -> DataFrame:
+        return scans.scan_legs(self.inbound_answered,
+                               ["trip_id", "destination", "home", "home_position", "request_path"])
+
+    @cached_property
+    def _both(self) -> DataFrame:
+        leg_fields = ["trip_id"] + scans.LEG_FIELDS
+        return (
+            self.outbound_legs.select(*leg_fields).withColumn("direction", F.lit("outbound"))
+            .unionByName(self.inbound_legs.select(*leg_fields).withColumn("direction", F.lit("inbound")))
+        )
+
+    @cached_property
+    def fare_requests(self) -> DataFrame:
+        return search.fare_requests(self._both, self._market)
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        return self._keep(quotes.price_requests(self.fare_requests, landed(self._fares)).drop("body"))
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return dimensions.airport_dimension(self.outbound_answered, self.inbound_answered)
+
+    @cached_property
+    def airlines(self) -> DataFrame:
+        return dimensions.airline_dimension(self.outbound_answered, self.inbound_answered)
+
+    @cached_property
+    def legs(self) -> DataFrame:
+        legs = enrich.enrich_legs(self._both, self.priced, self.airports, self.airlines, on_missing=self._on_missing)
+        legs = legs.select(*OUTPUT_ORDER, *[c for c in legs.columns if c not in OUTPUT_ORDER])
+        if self._fetched_at is not None:
+            stamp = F.lit(self._fetched_at.replace(microsecond=0)).cast("timestamp_ntz")
+            legs = legs.withColumn("fetchedAt", stamp)
+        return self._keep(legs)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return health.rejected_requests(self.outbound_answered, self.inbound_answered, self.priced)
 
 
 def collect(trips: DataFrame, schedule_responses: DataFrame, fare_responses: DataFrame,
@@ -50,42 +131,7 @@ def collect(trips: DataFrame, schedule_responses: DataFrame, fare_responses: Dat
             market: Sequence[str] = FARE_MARKET, on_missing: str = "drop_trip",
             fetched_at: datetime | None = None,
             materialize: Callable[[DataFrame], DataFrame] | None = None) -> Collection:
-    """Plans a collection run. ``legs`` are the enriched legs; with
-    ``fetched_at`` they carry it as the fetchedAt stamp.
-
-    Several outputs read the same decoded responses (legs, dimensions,
-    reject reports). ``materialize``, e.g. ``DataFrame.persist``, is applied
-    to the decoded request answers (without the raw bodies), to the priced
-    fare requests and to the enriched legs so that each body is decoded once
-    per run however many outputs are written."""
-    keep = materialize or (lambda df: df)
-    validated = search.validate_trips(trips, homes)
-    valid = validated.filter("valid")
-    landed_schedule = landed(schedule_responses)
-    landed_fares = landed(fare_responses)
-
-    out_req = search.outbound_requests(valid, hours)
-    out_ans = keep(scans.answer(out_req, landed_schedule).drop("body"))
-    out_legs = scans.scan_legs(out_ans, ["trip_id", "home", "home_position", "hour", "request_path"])
-    dests = search.destinations(out_legs)
-    in_req = search.inbound_requests(dests, valid)
-    in_ans = keep(scans.answer(in_req, landed_schedule).drop("body"))
-    in_legs = scans.scan_legs(in_ans, ["trip_id", "destination", "home", "home_position", "request_path"])
-
-    leg_fields = ["trip_id"] + scans.LEG_FIELDS
-    both = (
-        out_legs.select(*leg_fields).withColumn("direction", F.lit("outbound"))
-        .unionByName(in_legs.select(*leg_fields).withColumn("direction", F.lit("inbound")))
-    )
-    fare_req = search.fare_requests(both, market)
-    priced = keep(quotes.price_requests(fare_req, landed_fares).drop("body"))
-    airports = dimensions.airport_dimension(out_ans, in_ans)
-    airlines = dimensions.airline_dimension(out_ans, in_ans)
-    legs = enrich.enrich_legs(both, priced, airports, airlines, on_missing=on_missing)
-    legs = legs.select(*OUTPUT_ORDER, *[c for c in legs.columns if c not in OUTPUT_ORDER])
-    if fetched_at is not None:
-        legs = legs.withColumn("fetchedAt", F.lit(fetched_at.replace(microsecond=0)).cast("timestamp_ntz"))
-    legs = keep(legs)
-    rejects = health.rejected_requests(out_ans, in_ans, priced)
-    return Collection(validated, out_req, out_ans, out_legs, dests, in_req, in_ans, in_legs,
-                      fare_req, priced, airports, airlines, legs, rejects)
+    """Plans a collection run; see :class:`Collection`. ``legs`` are the
+    enriched legs, carrying ``fetched_at`` as fetchedAt when given."""
+    return Collection(trips, schedule_responses, fare_responses, homes, hours, market, on_missing,
+                      fetched_at, materialize)
