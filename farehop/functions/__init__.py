@@ -12,6 +12,7 @@ from farehop.functions.times import (
     parse_leg_time,
     parse_trip_date,
     time_of_day,
+    wall_clock_text,
 )
 from farehop.functions.geo import haversine_km
 
@@ -31,4 +32,5 @@ __all__ = [
     "parse_leg_time",
     "parse_trip_date",
     "time_of_day",
+    "wall_clock_text",
 ]

@@ -45,5 +45,21 @@ def parse_trip_date(c) -> Column:
 
 
 def time_of_day(ts) -> Column:
-    """Time of day as ``HH:mm:ss`` text."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """Time of day as ``HH:mm:ss`` text, from the wall-clock fields (no zone)."""
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)))
+
+
+def wall_clock_text(ts, millis: bool = True) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSS`` (or ``yyyy-MM-dd HH:mm:ss`` without
+    millis) text of a timestamp_ntz, from its fields, so the session time
+    zone never shifts it."""
+    t = _col(ts)
+    if not millis:
+        text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+                               F.hour(t), F.minute(t), F.second(t))
+    else:
+        ms = (F.extract(F.lit("SECOND"), t) * 1000).cast("bigint") % 1000
+        text = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03d", F.year(t), F.month(t), F.dayofmonth(t),
+                               F.hour(t), F.minute(t), F.second(t), ms)
+    return F.when(t.isNotNull(), text)

@@ -117,7 +117,7 @@ class Collection:
         legs = enrich.enrich_legs(self._both, self.priced, self.airports, self.airlines, on_missing=self._on_missing)
         legs = legs.select(*OUTPUT_ORDER, *[c for c in legs.columns if c not in OUTPUT_ORDER])
         if self._fetched_at is not None:
-            stamp = F.lit(self._fetched_at.replace(microsecond=0)).cast("timestamp_ntz")
+            stamp = F.lit(self._fetched_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
             legs = legs.withColumn("fetchedAt", stamp)
         return self._keep(legs)
 

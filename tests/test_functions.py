@@ -34,8 +34,8 @@ def test_trip_dates(spark):
 
 
 def test_time_of_day(spark):
-    got = one_column(spark, [dt.datetime(2019, 6, 14, 7, 5, 0)], "timestamp_ntz", time_of_day)
-    assert got == ["07:05:00"]
+    got = one_column(spark, [dt.datetime(2019, 6, 14, 7, 5, 0), None], "timestamp_ntz", time_of_day)
+    assert got == ["07:05:00", None]
 
 
 def test_fares_round_half_away_from_zero(spark):
@@ -79,3 +79,18 @@ def test_haversine(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (51.5, -0.1, 51.5, -0.1)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert abs(got[0] - 111.195) < 0.01 and got[1] == 0.0
+
+
+def test_wall_clock_texts_ignore_the_session_zone(spark):
+    from farehop.functions import wall_clock_text
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 01:30 on the last Sunday of March does not exist in London.
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 30, 1, 30, 5, 123000),)], "t timestamp_ntz")
+        row = df.select(time_of_day("t"), wall_clock_text("t"), wall_clock_text("t", millis=False)).first()
+        assert tuple(row) == ("01:30:05", "2025-03-30T01:30:05.123", "2025-03-30 01:30:05")
+        parsed = spark.createDataFrame([("2025-03-30T01:30:05.123",)], "s string").select(parse_leg_time("s")).first()[0]
+        assert parsed == dt.datetime(2025, 3, 30, 1, 30, 5, 123000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
