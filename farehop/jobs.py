@@ -19,7 +19,7 @@ from farehop.plans import publish
 from farehop.plans.collect import collect
 from farehop.session import checkpoint_root, run_id
 from farehop.sources import storage
-from farehop.sources.leg_log import append_json_lines, read_exported, split_leg_log
+from farehop.sources.leg_log import append_json_lines, conform_leg_log, read_exported, split_leg_log
 from farehop.sources.responses import landed, landed_by_kind
 from farehop.sources.tables import read_table, table_path
 from farehop.streaming import batches
@@ -344,7 +344,7 @@ def load_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed leg log, written partitioned by departure date and direction,
     with unparsable rows written to the quarantine; returns the typed rows
     read back from the written table."""
-    typed, quarantine = split_leg_log(_raw_log(spark, data_dir))
+    typed, quarantine = split_leg_log(conform_leg_log(_raw_log(spark, data_dir)))
     stamp = run_id()
     typed_path = f"{storage.output_path(spark, 'leg_log_typed', data_dir)}/run={stamp}"
     (typed.withColumn("departure_date", F.to_date("departureTime"))

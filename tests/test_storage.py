@@ -98,3 +98,16 @@ def test_view_is_replaced_and_expires_after_48_hours(spark):
     assert len(rows) == 2
     expires = rows[0].expires_at
     assert expires.replace(tzinfo=None) == dt.datetime(2025, 1, 3, 0, 0, 0)
+
+
+def test_conform_adds_declared_fields_and_keeps_unknown_ones(spark):
+    import pytest
+    from farehop.sources.leg_log import conform_leg_log
+    df = spark.createDataFrame([(1, "FR", 7, "x")], "trip_id bigint, carrierFsCode string, stops int, extra string")
+    out = conform_leg_log(df)
+    types = dict(out.dtypes)
+    assert types["stops"] == "bigint" and types["extra"] == "string" and types["minFare"] == "string"
+    assert out.first().departureTime is None
+    bad = spark.createDataFrame([(1, [1])], "trip_id bigint, isCodeshare array<int>")
+    with pytest.raises(TypeError):
+        conform_leg_log(bad)
