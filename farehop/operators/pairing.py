@@ -119,8 +119,17 @@ def _side(legs: DataFrame, prefix: str, lowcost: Sequence[str], key: str, other:
 
 
 def _buckets(n_o, n_i, pairs_per_task: int, max_buckets: int):
+    """Salt buckets of a key: enough for about ``pairs_per_task`` pairs per
+    task, at most the legs of the larger side (which is the one split)."""
     wanted = F.ceil((n_o * n_i).cast("double") / F.lit(float(pairs_per_task))).cast("bigint")
-    return F.least(F.greatest(wanted, F.lit(1).cast("bigint")), n_o, F.lit(max_buckets).cast("bigint")).cast("int")
+    return F.least(F.greatest(wanted, F.lit(1).cast("bigint")), F.greatest(n_o, n_i),
+                   F.lit(max_buckets).cast("bigint")).cast("int")
+
+
+def _salts(split: F.Column, tag: F.Column, buckets: F.Column) -> F.Column:
+    """One salt for a leg of the split side, every salt for the other."""
+    return F.explode(F.when(split, F.array(F.pmod(tag, buckets).cast("int")))
+                     .otherwise(F.sequence(F.lit(0), buckets - 1)))
 
 
 def pair_legs(
@@ -212,19 +221,25 @@ def pair_legs(
         F.col("_n").alias("_n_id"))
     n_o = o_day.groupBy(*keys).agg(F.sum("_n_od").alias("_n_o"))
     n_i = i_day.groupBy(*keys).agg(F.sum("_n_id").alias("_n_i"))
-    per_key = n_o.join(n_i, keys).withColumn(
-        "_buckets", _buckets(F.col("_n_o"), F.col("_n_i"), pairs_per_task, max_buckets))
+    # A hot key's larger side is spread over the buckets by row tag and the
+    # smaller side is copied into every bucket.
+    per_key = (
+        n_o.join(n_i, keys)
+        .withColumn("_buckets", _buckets(F.col("_n_o"), F.col("_n_i"), pairs_per_task, max_buckets))
+        .withColumn("_split_out", F.col("_n_o") >= F.col("_n_i"))
+    )
 
-    o_info = o_day.join(per_key.select(*keys, "_n_i", "_buckets"), keys)
-    i_info = i_day.join(per_key.select(*keys, "_n_o", "_buckets"), keys)
+    o_info = o_day.join(per_key.select(*keys, "_n_i", "_buckets", "_split_out"), keys)
+    i_info = i_day.join(per_key.select(*keys, "_n_o", "_buckets", "_split_out"), keys)
     o2 = (
         o.join(o_info, keys + ["_gday", "_other"])
-        .withColumn("_salt", F.pmod(F.col("_tag"), F.col("_buckets")).cast("int"))
+        .withColumn("_salt", _salts(F.col("_split_out"), F.col("_tag"), F.col("_buckets")))
+        .drop("_buckets", "_split_out")
     )
     i2 = (
         i.join(i_info, keys + ["inbound__gday", "inbound__other"])
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
-        .drop("_buckets")
+        .withColumn("_salt", _salts(~F.col("_split_out"), F.col("inbound__tag"), F.col("_buckets")))
+        .drop("_buckets", "_split_out")
     )
     pairs = o2.join(i2, keys + ["_salt"])
 

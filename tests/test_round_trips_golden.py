@@ -154,3 +154,19 @@ def test_latest_only_ignores_rerun_copies(spark):
     got = pairing.round_trips(once.unionByName(rerun), latest_only=True).collect()
     assert len(got) == len(EXPECTED)
     assert {r.minFare for r in got} == {99.0}
+
+
+def test_return_heavy_hot_destination_is_salted_and_exact(spark):
+    from collections import Counter
+    from pyspark.sql import functions as F
+    # Made-up log: few outbound legs reach the hub and many legs leave it.
+    log = hub_log(spark)
+    extra = log.filter(F.col("direction") == "inbound").withColumn("flightNumber", F.concat(F.lit("9"), "flightNumber"))
+    heavy = log.unionByName(extra).unionByName(extra.withColumn("flightNumber", F.concat(F.lit("8"), "flightNumber")))
+    heavy = heavy.filter((F.col("direction") == "inbound") | (F.col("flightNumber").cast("int") % 4 == 0))
+    load = {r.destination: (r.outbound_legs, r.return_legs, r.buckets)
+            for r in pairing.pair_load(heavy, pairs_per_task=100).collect()}
+    assert load["HUB"][1] > load["HUB"][0] and load["HUB"][2] > 1
+    got = Counter((r.flight_id, r.inbound_flight_id, r.min_total_fare)
+                  for r in pairing.round_trips(heavy, pairs_per_task=100).collect())
+    assert got == brute_force(heavy.collect())
