@@ -85,3 +85,26 @@ def test_decoded_responses_equal_the_batch_scans(spark, parts):
     want = (run.outbound_legs.withColumn("direction", F.lit("outbound")).select(*cols)
             .unionByName(run.inbound_legs.withColumn("direction", F.lit("inbound")).select(*cols)))
     assert bag(got.select(*cols)) == bag(want)
+
+
+def test_batch_failing_mid_write_is_redone_once(spark):
+    from pyspark.sql import functions as F
+    folder, src, rest = split_files("leg_log", [("fetchedAt", "ascending")])
+    rest()
+    calls = {"n": 0}
+
+    def compute(legs):
+        calls["n"] += 1
+        rows = pairing.pair_legs(legs).select(*jobs.SEARCH_COLUMNS)
+        if calls["n"] == 2:
+            # The second batch's first attempt dies while writing its rows,
+            # after its raw rows and touched keys were already written.
+            return rows.withColumn("trip_id", F.raise_error(F.lit("executor lost")).cast("bigint"))
+        return rows
+
+    args = (spark, src, folder + "/sink", folder + "/ck", compute, 1)
+    with pytest.raises(Exception):
+        streams._per_trip_refresh(*args)
+    got = streams._per_trip_refresh(*args)
+    want = pairing.round_trips(read_table(spark, data_dir(FOLDER), "leg_log"), jobs.SEARCH_COLUMNS)
+    assert bag(got) == bag(want)
