@@ -1,6 +1,6 @@
 """Round trips: pair evening outbound legs with legs leaving their destination.
 
-The pairing reproduces the reference query's rules by default:
+The pairing reproduces the original search's rules by default:
 
 * the outbound side is legs tagged 'outbound' departing 17:00-21:59; the
   return side is any leg departing 16:00-22:59 from the outbound leg's

@@ -1,4 +1,4 @@
-"""Each query with a reference SQL file is compared, as a bag of rows, with
+"""Each query with a SQL file stating what it returns is compared, as a bag of rows, with
 DuckDB running that SQL over the same stored tables."""
 
 from pathlib import Path

@@ -1,4 +1,4 @@
-"""A hand-computed case for the round-trip pairing, covering each of its rules:
+"""A hand-computed case for the round-trip pairing, on made-up legs, covering each of its rules:
 hour bounds on both sides, returns to another home, fare rounding before the
 sum, missing fares ranking first, per-day pair counts, a home-to-home leg
 whose "return" is another outbound leg, and day-of-month grouping across months.
