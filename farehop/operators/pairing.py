@@ -245,8 +245,6 @@ def pair_legs(
 
     if after_arrival:
         pairs = pairs.filter(F.col("inbound__dep") > F.col("_arr"))
-
-    if after_arrival:
         # A time condition between the legs breaks the product identity, so
         # count the surviving pairs per group and join the counts back.
         c_o = pairs.groupBy(*keys, "_gday", "_other").agg(F.count(F.lit(1)).alias("outbound_flights_per_day"))
