@@ -99,6 +99,14 @@ def round_trips_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.round_trips(_raw_log(spark, data_dir), pairing.ITINERARY_SUMMARY, latest_only=True)
 
 
+def round_trips_whole_log_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips paired across the whole log, as the whole-log search does,
+    but only with returns leaving on the outbound day or up to three days
+    later, so runs of other weekends no longer multiply the pairs; per-day
+    counts are over these pairs."""
+    return pairing.round_trips(leg_log(spark, data_dir), SEARCH_COLUMNS, per_trip=False, return_within_days=3)
+
+
 def round_trips_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trips paired across trips and weekends of the whole log."""
     return pairing.round_trips(leg_log(spark, data_dir), SEARCH_COLUMNS, per_trip=False)

@@ -118,6 +118,13 @@ def _side(legs: DataFrame, prefix: str, lowcost: Sequence[str], key: str, other:
     )
 
 
+def _serving_dates(dep_col: str, days: int) -> F.Column:
+    """Outbound dates a return leg can serve: its own date and the
+    ``days`` dates before it."""
+    day = F.to_date(F.col(dep_col))
+    return F.sequence(F.date_sub(day, days), day)
+
+
 def _buckets(n_o, n_i, pairs_per_task: int, max_buckets: int):
     """Salt buckets of a key: enough for about ``pairs_per_task`` pairs per
     task, at most the legs of the larger side (which is the one split)."""
@@ -146,6 +153,7 @@ def pair_legs(
     count_by_date: bool = False,
     unpriced_last: bool = False,
     latest_only: bool = False,
+    return_within_days: int | None = None,
     pairs_per_task: int = 2_000_000,
     max_buckets: int = 4096,
     extra: Sequence[str] = (),
@@ -153,7 +161,12 @@ def pair_legs(
     """All itineraries of ``legs`` with the hidden tie-break columns
     ``_otag`` and ``_itag``; see :func:`round_trips` for the sorted result.
     ``extra`` names further leg columns carried to the output, as ``c`` for
-    the outbound leg and ``inbound_c`` for the return leg."""
+    the outbound leg and ``inbound_c`` for the return leg.
+
+    ``return_within_days`` keeps only returns leaving on the outbound day or
+    up to that many days later. The window is an exact range join written as
+    an equi-join: each return leg is copied to the N + 1 outbound dates it can
+    serve, and the outbound date joins the pairing key."""
     legs = ensure_columns(typed_legs(legs), LEG_ATTRIBUTES)
     legs = legs.filter(F.col("departureTime").isNotNull())
     if carriers is not None:
@@ -188,6 +201,12 @@ def pair_legs(
         o = o.withColumn("_home", F.col("_other"))
         i = i.withColumn("_home", F.col("inbound__other"))
         keys = keys + ["_home"]
+    count_keys = list(keys)
+    window = return_within_days is not None
+    if window:
+        o = o.withColumn("_odate", F.to_date("_dep"))
+        i = i.withColumn("_odate", F.explode(_serving_dates("inbound__dep", return_within_days)))
+        keys = keys + ["_odate"]
 
     # One pass over the legs gives both sides' per-group counts: every leg is
     # exploded into the group key of each side it qualifies for, and a single
@@ -195,23 +214,32 @@ def pair_legs(
     dep = F.col("departureTime")
     group_day = F.to_date(dep) if count_by_date else F.dayofmonth(dep)
 
-    def side_key(side, dest, other):
+    def side_key(side, dest, other, odate=None):
         fields = [F.lit(side).alias("side")]
         if per_trip:
             fields.append(F.col("trip_id").alias("_trip"))
         fields.append(F.col(dest).alias("_dest"))
         if same_home:
             fields.append(F.col(other).alias("_home"))
+        if odate is not None:
+            fields.append(odate.alias("_odate"))
         fields += [group_day.alias("_gday"), F.col(other).alias("_other")]
         return F.struct(*fields)
 
-    sides = F.array(
-        F.when(is_out, side_key("o", "arrivalAirportFsCode", "departureAirportFsCode")),
-        F.when(is_ret, side_key("i", "departureAirportFsCode", "arrivalAirportFsCode")),
-    )
+    if window:
+        o_keys = F.array(side_key("o", "arrivalAirportFsCode", "departureAirportFsCode", F.to_date(dep)))
+        i_keys = F.transform(_serving_dates("departureTime", return_within_days),
+                             lambda d: side_key("i", "departureAirportFsCode", "arrivalAirportFsCode", d))
+        exploded = (legs.filter(is_out).select(F.explode(o_keys).alias("k"))
+                    .unionByName(legs.filter(is_ret).select(F.explode(i_keys).alias("k"))))
+    else:
+        sides = F.array(
+            F.when(is_out, side_key("o", "arrivalAirportFsCode", "departureAirportFsCode")),
+            F.when(is_ret, side_key("i", "departureAirportFsCode", "arrivalAirportFsCode")),
+        )
+        exploded = legs.select(F.explode(F.filter(sides, lambda k: k.isNotNull())).alias("k"))
     counts = (
-        legs.select(F.explode(F.filter(sides, lambda k: k.isNotNull())).alias("k"))
-        .select("k.*")
+        exploded.select("k.*")
         .groupBy("side", *keys, "_gday", "_other")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -245,12 +273,15 @@ def pair_legs(
 
     if after_arrival:
         pairs = pairs.filter(F.col("inbound__dep") > F.col("_arr"))
+    if after_arrival or window:
         # A time condition between the legs breaks the product identity, so
         # count the surviving pairs per group and join the counts back.
-        c_o = pairs.groupBy(*keys, "_gday", "_other").agg(F.count(F.lit(1)).alias("outbound_flights_per_day"))
-        c_i = pairs.groupBy(*keys, "inbound__gday", "inbound__other").agg(
+        c_o = pairs.groupBy(*count_keys, "_gday", "_other").agg(
+            F.count(F.lit(1)).alias("outbound_flights_per_day"))
+        c_i = pairs.groupBy(*count_keys, "inbound__gday", "inbound__other").agg(
             F.count(F.lit(1)).alias("inbound_flights_per_day"))
-        pairs = pairs.join(c_o, keys + ["_gday", "_other"]).join(c_i, keys + ["inbound__gday", "inbound__other"])
+        pairs = pairs.join(c_o, count_keys + ["_gday", "_other"]).join(
+            c_i, count_keys + ["inbound__gday", "inbound__other"])
     else:
         pairs = (
             pairs.withColumn("outbound_flights_per_day", (F.col("_n_od") * F.col("_n_i")).cast("bigint"))
