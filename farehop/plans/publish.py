@@ -12,20 +12,28 @@ from farehop.sources import storage
 from farehop.sources.leg_log import append_json_lines, read_leg_log_json
 
 
-def append_new_trips(spark: SparkSession, legs: DataFrame, log_path: str) -> DataFrame:
+TRIP_BUCKET = "trip_bucket"
+
+
+def append_new_trips(spark: SparkSession, legs: DataFrame, log_path: str, buckets: int = 64) -> DataFrame:
     """Appends to a JSON-lines leg log the legs of trips it does not hold yet
     and returns what was appended.
 
     Spark commits a write job as a whole, so a run stopped before its commit
     leaves no visible rows and a rerun appends every trip, while a rerun after
-    the commit appends nothing: each trip's legs end up in the log once.
+    the commit appends nothing: each trip's legs end up in the log once. The
+    log is partitioned by a hash bucket of trip_id, so finding the trips
+    already present reads only the buckets of this run's trips (a list of
+    at most ``buckets`` small ints), not the whole log.
     """
-    new = legs
+    new = legs.withColumn(TRIP_BUCKET, F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int"))
     if storage.exists(spark, log_path):
-        present = read_leg_log_json(spark, log_path, LEG_LOG).select("trip_id").distinct()
-        new = legs.join(present, "trip_id", "left_anti")
-    append_json_lines(new, log_path)
-    return new
+        touched = [r[0] for r in new.select(TRIP_BUCKET).distinct().collect()]
+        present = (read_leg_log_json(spark, log_path, LEG_LOG)
+                   .filter(F.col(TRIP_BUCKET).isin(touched)).select("trip_id").distinct())
+        new = new.join(present, "trip_id", "left_anti")
+    append_json_lines(new, log_path, partition_by=[TRIP_BUCKET])
+    return new.drop(TRIP_BUCKET)
 
 
 def write_report(df: DataFrame, path: str) -> str:
