@@ -2,9 +2,11 @@
 
 Unpriced legs make their round trips rank first with a total of 0. This
 estimator learns fares from the priced legs of the log with a hierarchy of
-grouped means: carrier on the route, the route, the arrival airport, the
-carrier, then all legs. Each missing fare takes the most specific level with
-at least ``min_support`` priced legs. Training is a handful of grouped
+grouped means, from the carrier and the arrival airport down to the route,
+the carrier on the route, the route on the same date and the same leg priced
+in another run. Each level's mean is shrunk toward the level above it, so
+small groups cannot overfit; the chain starts from the overall median, the
+best single guess under absolute error. Training is a handful of grouped
 aggregations; estimation is one left join per level against tables with one
 row per group, which adaptive execution broadcasts when they are small.
 """
@@ -12,85 +14,138 @@ row per group, which adaptive execution broadcasts when they are small.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehop.functions import fare_number
+from farehop.functions import fare_number, parse_leg_time
 
+# From the most general level to the most specific one.
 LEVELS = [
-    ("carrier_route", ["carrierFsCode", "departureAirportFsCode", "arrivalAirportFsCode"]),
-    ("route", ["departureAirportFsCode", "arrivalAirportFsCode"]),
-    ("arrival", ["arrivalAirportFsCode"]),
     ("carrier", ["carrierFsCode"]),
+    ("arrival", ["arrivalAirportFsCode"]),
+    ("route", ["departureAirportFsCode", "arrivalAirportFsCode"]),
+    ("carrier_route", ["carrierFsCode", "departureAirportFsCode", "arrivalAirportFsCode"]),
+    ("route_date", ["departureAirportFsCode", "arrivalAirportFsCode", "_date"]),
+    ("same_leg", ["trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
+                  "arrivalAirportFsCode", "departureTime"]),
 ]
 
 
+def _with_date(df: DataFrame) -> DataFrame:
+    return df.withColumn("_date", F.to_date(parse_leg_time("departureTime")))
+
+
 def fit(priced: DataFrame) -> dict:
-    """Per level: one row per group with its mean fare and support."""
+    """Per level: one row per group with its fare sum and count; plus the
+    overall median, read once as a number."""
+    priced = _with_date(priced)
     model = {}
     for name, keys in LEVELS:
-        model[name] = priced.groupBy(*keys).agg(F.avg("fare").alias("_mean_" + name),
+        model[name] = priced.groupBy(*keys).agg(F.sum("fare").alias("_s_" + name),
                                                F.count(F.lit(1)).alias("_n_" + name))
-    # The overall mean is one number; it is read once and used as a literal.
-    overall = priced.agg(F.avg("fare").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    overall = priced.agg(F.percentile_approx("fare", 0.5).alias("m"), F.count(F.lit(1)).alias("n")).first()
     model["all"] = (overall["m"], overall["n"])
     return model
 
 
-def predict(legs: DataFrame, model: dict, min_support: int = 3) -> DataFrame:
-    """Adds ``estimated_fare``, its ``basis`` level and ``support``."""
-    out = legs
+def predict(legs: DataFrame, model: dict, prior_weight: float = 20.0) -> DataFrame:
+    """Adds ``estimated_fare``, the ``basis`` (most specific level with any
+    priced leg) and its ``support``.
+
+    Each level's mean is shrunk toward the estimate of the level above:
+    ``(sum + k * parent) / (count + k)`` with k = ``prior_weight``, starting
+    from the overall median, so a group of a few legs moves the estimate
+    only a little and a large group decides it.
+    """
+    out = _with_date(legs)
     for name, keys in LEVELS:
         out = out.join(model[name], keys, "left")
-    mean_all, n_all = model["all"]
-    out = out.withColumn("_mean_all", F.lit(mean_all).cast("double")).withColumn(
-        "_n_all", F.lit(n_all).cast("bigint"))
-    est, basis, support = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    for name, _ in reversed(LEVELS + [("all", [])]):
-        ok = F.col("_n_" + name) >= min_support
-        est = F.when(ok, F.col("_mean_" + name)).otherwise(est)
-        basis = F.when(ok, F.lit(name)).otherwise(basis)
-        support = F.when(ok, F.col("_n_" + name)).otherwise(support)
-    drop = [c for c in out.columns if c.startswith("_mean_") or c.startswith("_n_")]
+    median, n_all = model["all"]
+    est = F.lit(median).cast("double")
+    basis, support = F.lit("all"), F.lit(n_all).cast("bigint")
+    k = F.lit(float(prior_weight))
+    for name, _ in LEVELS:
+        n, total = F.col("_n_" + name), F.col("_s_" + name)
+        has = n.isNotNull()
+        if prior_weight == float("inf"):
+            # Infinite prior weight: the overall median alone.
+            continue
+        est = F.when(has, (total + k * est) / (n + k)).otherwise(est)
+        basis = F.when(has, F.lit(name)).otherwise(basis)
+        support = F.when(has, n).otherwise(support)
+    drop = [c for c in out.columns if c.startswith("_s_") or c.startswith("_n_")] + ["_date"]
     return out.withColumn("estimated_fare", est).withColumn("basis", basis).withColumn(
         "support", support.cast("bigint")).drop(*drop)
 
 
-def estimate_missing_fares(log: DataFrame, min_support: int = 3) -> DataFrame:
+PRIOR_WEIGHTS = (5.0, 20.0, 100.0, 1000.0, float("inf"))
+
+
+def _request_split(rows: DataFrame, fraction: float, seed: int):
+    """(rest, held) split by fare request (trip, route, departure date): a
+    fare is missing for a whole request, so every leg of a held-out request,
+    copies included, is held out together."""
+    key = [F.col("trip_id"), F.col("departureAirportFsCode"), F.col("arrivalAirportFsCode"),
+           F.substring("departureTime", 1, 10)]
+    u = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1000)) / 1000.0
+    rows = rows.withColumn("_u", u)
+    return rows.filter(F.col("_u") >= fraction).drop("_u"), rows.filter(F.col("_u") < fraction).drop("_u")
+
+
+def _mae(scored: DataFrame) -> float:
+    return scored.agg(F.avg(F.abs(F.col("estimated_fare") - F.col("fare")))).first()[0]
+
+
+def choose_prior_weight(priced: DataFrame, weights=PRIOR_WEIGHTS, seed: int = 11) -> float:
+    """The prior weight with the least absolute error on a validation share
+    of the priced legs (infinite weight means the overall median alone)."""
+    train, valid = _request_split(priced, 0.2, seed)
+    model = fit(train)
+    errors = {k: _mae(predict(valid, model, k)) for k in weights}
+    return min(weights, key=lambda k: (errors[k] is None, errors[k] or 0.0))
+
+
+def _priced(log: DataFrame) -> DataFrame:
+    return log.withColumn("fare", fare_number("minFare")).filter(F.col("fare").isNotNull())
+
+
+def estimate_missing_fares(log: DataFrame, prior_weight: float | None = None) -> DataFrame:
     """Every logged leg without a fare, with an estimate learnt from the
-    priced legs of the same log."""
-    rows = log.withColumn("fare", fare_number("minFare"))
-    model = fit(rows.filter(F.col("fare").isNotNull()))
-    missing = rows.filter(F.col("fare").isNull()).select(*IDENTITY)
-    return predict(missing, model, min_support).select(*IDENTITY, "estimated_fare", "basis", "support")
+    priced legs of the same log (prior weight chosen by validation unless
+    given)."""
+    priced = _priced(log)
+    k = choose_prior_weight(priced) if prior_weight is None else prior_weight
+    model = fit(priced)
+    missing = log.withColumn("fare", fare_number("minFare")).filter(F.col("fare").isNull()).select(*IDENTITY)
+    return predict(missing, model, k).select(*IDENTITY, "estimated_fare", "basis", "support")
 
 
 IDENTITY = ["trip_id", "direction", "carrierFsCode", "flightNumber", "departureAirportFsCode",
             "arrivalAirportFsCode", "departureTime"]
 
 
-def with_estimated_fares(log: DataFrame, min_support: int = 3) -> DataFrame:
+def with_estimated_fares(log: DataFrame, prior_weight: float | None = None) -> DataFrame:
     """The log with every missing fare replaced by its estimate and
-    ``fare_estimated`` marking the replaced rows. Estimates are joined back
-    by leg identity through the per-group mean tables, so copies of a leg
-    get the same estimate."""
-    rows = log.withColumn("fare", fare_number("minFare"))
-    model = fit(rows.filter(F.col("fare").isNotNull()))
-    scored = predict(rows, model, min_support)
+    ``fare_estimated`` marking the replaced rows."""
+    priced = _priced(log)
+    k = choose_prior_weight(priced) if prior_weight is None else prior_weight
+    model = fit(priced)
+    scored = predict(log.withColumn("fare", fare_number("minFare")), model, k)
     return scored.withColumn("fare_estimated", F.col("fare").isNull()).withColumn(
         "minFare", F.coalesce(F.col("fare"), F.col("estimated_fare"))).drop("fare", "estimated_fare", "basis",
                                                                              "support")
 
 
-def holdout_error(log: DataFrame, fraction: float = 0.2, seed: int = 7, min_support: int = 3) -> DataFrame:
-    """Mean absolute error of the estimator and of the overall mean on a
-    held-out share of the priced legs (a deterministic hash split)."""
-    rows = log.withColumn("fare", fare_number("minFare")).filter(F.col("fare").isNotNull())
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(1000)) / 1000.0
-    rows = rows.withColumn("_u", h)
-    train, test = rows.filter(F.col("_u") >= fraction), rows.filter(F.col("_u") < fraction)
+def holdout_error(log: DataFrame, fraction: float = 0.2, seed: int = 7,
+                  prior_weight: float | None = None) -> DataFrame:
+    """Mean absolute error on held-out fare requests of the estimator (its
+    prior weight chosen on the training share only) and of the training
+    legs' overall mean fare."""
+    train, test = _request_split(_priced(log), fraction, seed)
+    k = choose_prior_weight(train) if prior_weight is None else prior_weight
     model = fit(train)
-    scored = predict(test, model, min_support)
-    scored = scored.withColumn("_baseline", F.lit(model["all"][0]).cast("double"))
+    mean = train.agg(F.avg("fare")).first()[0]
+    scored = predict(test, model, k).withColumn("_baseline", F.lit(mean).cast("double"))
     return scored.agg(
         F.avg(F.abs(F.col("estimated_fare") - F.col("fare"))).alias("model_mae"),
         F.avg(F.abs(F.col("_baseline") - F.col("fare"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("held_out"),
+        F.lit(float(k)).alias("prior_weight"),
     )
