@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     # Leg times are wall-clock texts; keep any zoned conversion neutral.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state kept in RocksDB rather than on the JVM heap, so keyed
+    # state (the first quote per request path) can outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
