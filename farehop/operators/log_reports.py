@@ -65,7 +65,7 @@ def total_fare(log: DataFrame) -> DataFrame:
 
 
 def codeshare_wetlease_legs(log: DataFrame) -> DataFrame:
-    shares = F.coalesce(F.size("codeshares"), F.lit(0))
+    shares = F.when(F.col("codeshares").isNull(), F.lit(0)).otherwise(F.size("codeshares"))
     cond = F.coalesce(F.col("isCodeshare"), F.lit(False)) | F.coalesce(F.col("isWetlease"), F.lit(False)) | (shares > 0)
     return log.filter(cond).select(
         "trip_id", "carrierFsCode", "flightNumber", "isCodeshare", "isWetlease",

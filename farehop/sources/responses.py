@@ -74,7 +74,7 @@ def decode_fare(df: DataFrame, body: str = "body") -> DataFrame:
         .withColumn(
             "outcome",
             F.when(~F.col("is_object"), F.lit("failed"))
-            .when(F.coalesce(F.size("quotes"), F.lit(-1)) <= 0, F.lit("no_quotes"))
+            .when(F.col("quotes").isNull() | (F.size("quotes") == 0), F.lit("no_quotes"))
             .when(first["MinPrice"].isNull(), F.lit("no_min_price"))
             .otherwise(F.lit("priced")),
         )
