@@ -94,3 +94,10 @@ def test_wall_clock_texts_ignore_the_session_zone(spark):
         assert parsed == dt.datetime(2025, 3, 30, 1, 30, 5, 123000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_command_line_lists_every_job():
+    from farehop.__main__ import available_jobs
+    names = available_jobs()
+    assert {"round_trips", "collect_legs", "leg_log_stream_ingest", "estimated_round_trips"} <= set(names)
+    assert "leg_log" in names and "_run" not in names
