@@ -113,108 +113,134 @@ def round_trips_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged legs that qualify as evening outbound or evening return legs."""
     return pairing.departure_windows(_raw_log(spark, data_dir))
 
 
 def route_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-trip pairs per trip, side, day of month and route."""
     return pairing.route_day_counts(_raw_log(spark, data_dir))
 
 
 def top_trips_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cheapest fully priced round trips of each trip."""
     return log_reports.top_trips_per_trip(_raw_log(spark, data_dir))
 
 
 def cheapest_trip_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip and destination, the cheapest fully priced round trip and how many reach it."""
     return log_reports.cheapest_trip_per_destination(_raw_log(spark, data_dir))
 
 
 def weekend_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest fully priced round trip per outbound date and destination across trips."""
     return log_reports.weekend_price_calendar(_raw_log(spark, data_dir))
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per logged trip: legs, destinations, round trips and the cheapest."""
     return log_reports.trip_summary(_raw_log(spark, data_dir), _trips(spark, data_dir))
 
 
 # Row-level derivations and reports over the leg log -----------------------------
 
 def lowcost_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The low-cost flag of each logged leg's carrier."""
     return log_reports.lowcost_flags(_raw_log(spark, data_dir))
 
 
 def leg_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight id and destination map label of each logged leg."""
     return log_reports.leg_labels(_raw_log(spark, data_dir))
 
 
 def leg_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, time of day, hour and day of month of each logged leg's departure."""
     return log_reports.leg_time_parts(_raw_log(spark, data_dir))
 
 
 def total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged leg's fare as a number, as a rounded integer, and doubled as a pair total."""
     return log_reports.total_fare(_raw_log(spark, data_dir))
 
 
 def destination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip and destination, outbound and return legs logged and whether both exist."""
     return log_reports.destination_coverage(_raw_log(spark, data_dir))
 
 
 def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of the logged legs per home airport and departure month."""
     return log_reports.carrier_share(_raw_log(spark, data_dir))
 
 
 def lowcost_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs per route and the share flown by low-cost carriers."""
     return log_reports.lowcost_share_by_route(_raw_log(spark, data_dir))
 
 
 def route_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, priced legs and fare range per route and departure date."""
     return log_reports.route_fare_stats(_raw_log(spark, data_dir))
 
 
 def unpriced_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs without a fare per trip and direction."""
     return log_reports.unpriced_legs(_raw_log(spark, data_dir))
 
 
 def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged legs and distinct flights per departure airport, direction and hour."""
     return log_reports.hourly_departures(_raw_log(spark, data_dir))
 
 
 def codeshare_wetlease_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged legs sold under codeshare or flown by another operator."""
     return log_reports.codeshare_wetlease_legs(_raw_log(spark, data_dir))
 
 
 def fare_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and median fare by days between fetch and departure, per direction."""
     return log_reports.fare_by_lead_time(_raw_log(spark, data_dir))
 
 
 def fare_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distance and fare per kilometre of every priced logged leg."""
     return log_reports.fare_per_km(_raw_log(spark, data_dir))
 
 
 def duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose log holds legs appended more than once by reruns or restarts."""
     return log_reports.duplicate_runs(_raw_log(spark, data_dir))
 
 
 def log_airport_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport codes whose enriched records drift across logged legs."""
     return log_reports.log_airport_variants(_raw_log(spark, data_dir))
 
 
 def carrier_fare_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by average logged fare, with the low-cost flag of their usual name."""
     return log_reports.carrier_fare_ranking(_raw_log(spark, data_dir))
 
 
 def log_trip_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged legs that contradict their trip, with the first reason."""
     return log_reports.log_trip_consistency(_raw_log(spark, data_dir), _trips(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles per route over the priced logged legs."""
     return sketches.approx_fare_quantiles(_raw_log(spark, data_dir))
 
 
 def approx_destination_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct destinations per home airport and departure month (HLL sketches)."""
     return sketches.approx_destination_count(_raw_log(spark, data_dir))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes carrying at least 1 % of all logged legs."""
     return sketches.frequent_routes(_raw_log(spark, data_dir))
 
 
@@ -245,34 +271,41 @@ def validated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbound schedule grid: every valid trip, home and hour 6 to 23."""
     return search.outbound_requests(search.valid_trips(_trips(spark, data_dir)))
 
 
 def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one landed response per kind, trip and request path, with its fetch count."""
     return landed_by_kind(_schedule(spark, data_dir), _fares(spark, data_dir))
 
 
 def outbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs decoded from the landed responses of the outbound grid."""
     legs = _run(spark, data_dir).outbound_legs
     return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
                        "departureTime", "arrivalTime", "home", "hour", "stops", "arrivalTerminal")
 
 
 def destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct destinations reached by each trip's outbound legs, which drive the return grid."""
     return _run(spark, data_dir).destinations
 
 
 def inbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return schedule grid: each reached destination to each home on the return date."""
     return _run(spark, data_dir).inbound_requests
 
 
 def inbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs decoded from the landed responses of the return grid."""
     legs = _run(spark, data_dir).inbound_legs
     return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
                        "departureTime", "arrivalTime", "destination", "home")
 
 
 def return_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return legs leaving a reached destination for a home on the return date."""
     run = _run(spark, data_dir)
     valid = run.validated.filter("valid")
     kept = scans.return_candidates(run.inbound_legs, run.inbound_requests, valid)
@@ -281,42 +314,51 @@ def return_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct fare request keys (trip, route, date) of the scanned legs, with their paths."""
     return _run(spark, data_dir).fare_requests
 
 
 def first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fare request priced by the first quote of its landed response, with the outcome."""
     return _run(spark, data_dir).priced.select(*quotes.FARE_KEYS, "min_fare", "outcome")
 
 
 def quote_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each priced fare request, the first quote used against the lowest offered."""
     run = _run(spark, data_dir)
     return quotes.quote_order_gap(run.fare_requests, landed(_fares(spark, data_dir)))
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule and fare requests whose response could not be used, with the reason."""
     return _run(spark, data_dir).rejects
 
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip, each airport code with the first appendix record seen for it."""
     return _run(spark, data_dir).airports.select("trip_id", "fs", "name", "city", "countryName", "latitude",
                                                   "longitude")
 
 
 def airline_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip, each airline code with the first appendix record seen for it."""
     return _run(spark, data_dir).airlines.select("trip_id", "fs", "name")
 
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, rejects, empty answers and retries per trip and request kind."""
     run = _run(spark, data_dir)
     return health.response_health(run.outbound_answered, run.inbound_answered, run.priced)
 
 
 def appendix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose appendix records disagree within a trip, with the names seen and the one kept."""
     run = _run(spark, data_dir)
     return dimensions.appendix_conflicts(run.outbound_answered, run.inbound_answered)
 
 
 def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that landed on or after the date they ask about."""
     return health.late_responses(_schedule(spark, data_dir), _fares(spark, data_dir))
 
 
@@ -403,6 +445,7 @@ def _stream_paths(spark, job, data_dir):
 
 
 def leg_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leg log ingested incrementally into the typed table and quarantine."""
     root, ck = _stream_paths(spark, "leg_log_ingest", data_dir)
     typed, _ = streams.ingest_leg_log(spark, table_path(data_dir, "leg_log"), root + "/typed",
                                       root + "/quarantine", ck)
@@ -410,6 +453,7 @@ def leg_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs decoded from schedule responses as they stream in, superseded fetches replaced."""
     root, ck = _stream_paths(spark, "responses_decode", data_dir)
     out = streams.decode_responses_stream(spark, table_path(data_dir, "schedule_responses"),
                                           _trips(spark, data_dir), root, ck)
@@ -417,10 +461,12 @@ def responses_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fares_stream_first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current first-quote fare per request path, maintained as fare responses stream in."""
     root, ck = _stream_paths(spark, "fares_first_quote", data_dir)
     return streams.first_quote_stream(spark, table_path(data_dir, "fare_responses"), root, ck)
 
 
 def round_trips_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's round trips, refreshed whenever new legs for it stream in."""
     root, ck = _stream_paths(spark, "round_trips_on_arrival", data_dir)
     return streams.round_trips_on_arrival(spark, table_path(data_dir, "leg_log"), root, ck, SEARCH_COLUMNS)
