@@ -5,7 +5,7 @@ The APIs are not called. Their responses were stored as rows
 request is answered by joining the request table to these rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehop.schemas import CORRUPT, FARE_BODY, JSON_OPTIONS, SCHEDULE_BODY
