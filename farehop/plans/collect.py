@@ -55,9 +55,14 @@ class Collection:
     def _valid(self) -> DataFrame:
         return self.validated.filter("valid")
 
+    def _for_run(self, responses: DataFrame) -> DataFrame:
+        """Responses of this run's valid trips only: fetches of other trips
+        are dropped before the landed-response aggregation shuffles bodies."""
+        return responses.join(self._valid.select("trip_id"), "trip_id", "left_semi")
+
     @cached_property
     def _landed_schedule(self) -> DataFrame:
-        return landed(self._schedule)
+        return landed(self._for_run(self._schedule))
 
     @cached_property
     def outbound_requests(self) -> DataFrame:
@@ -102,7 +107,7 @@ class Collection:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return self._keep(quotes.price_requests(self.fare_requests, landed(self._fares)).drop("body"))
+        return self._keep(quotes.price_requests(self.fare_requests, landed(self._for_run(self._fares))).drop("body"))
 
     @cached_property
     def airports(self) -> DataFrame:
