@@ -1,6 +1,7 @@
 import math
 
 import pandas as pd
+import pytest
 
 from conftest import data_dir
 from farehop import jobs
@@ -14,8 +15,8 @@ def priced_fares(spark, folder):
                       fare_number("minFare").alias("fare")).dropna(subset=["fare"]).toPandas()
 
 
-def test_quantiles_are_route_values_within_rank_error(spark):
-    folder = "sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_quantiles_are_route_values_within_rank_error(spark, folder):
     fares = priced_fares(spark, folder)
     got = jobs.approx_fare_quantiles(spark, data_dir(folder)).toPandas()
     groups = {k: sorted(g["fare"]) for k, g in fares.groupby(["departureAirportFsCode", "arrivalAirportFsCode"])}
@@ -32,8 +33,8 @@ def test_quantiles_are_route_values_within_rank_error(spark):
             assert min(abs(i - target) for i in ranks) <= slack + 1
 
 
-def test_destination_counts(spark):
-    folder = "sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_destination_counts(spark, folder):
     got = jobs.approx_destination_count(spark, data_dir(folder)).toPandas()
     log = jobs.leg_time_parts(spark, data_dir(folder)).toPandas()
     raw = read_table(spark, data_dir(folder), "leg_log").select("direction", "departureAirportFsCode",
