@@ -65,14 +65,18 @@ def write_batch_once(spark: SparkSession, root: str, batch_id: int, parts: dict[
 
 
 def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
-    out = []
-    for b in storage.child_folders(spark, root):
-        if not b.startswith("batch="):
-            continue
-        attempt = committed_attempt(spark, root, int(b.split("=", 1)[1]))
-        if attempt is not None:
-            out.append(f"{attempt}/{part}")
-    return out
+    """Folders of one part, one committed attempt per batch, found with a
+    single glob over the commit markers instead of a listing per batch."""
+    fs, pattern = storage._fs(spark, f"{root}/batch=*/attempt=*/done/{storage.COMMITTED}")
+    found = fs.globStatus(pattern) or []
+    first = {}
+    for status in found:
+        attempt = status.getPath().getParent().getParent()
+        batch = attempt.getParent().getName()
+        path = attempt.toString()
+        if batch not in first or path < first[batch]:
+            first[batch] = path
+    return [f"{first[b]}/{part}" for b in sorted(first)]
 
 
 def read_part(spark: SparkSession, root: str, part: str, schema=None) -> DataFrame | None:
