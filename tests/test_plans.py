@@ -52,3 +52,12 @@ def test_round_trips_are_sorted_cheapest_first(spark):
     strict = [r.min_total_fare for r in jobs.round_trips_strict(spark, data_dir("sf0.01")).collect()]
     priced = [t for t in strict if t is not None]
     assert priced == sorted(priced) and strict[: len(priced)] == priced
+
+
+def test_pair_load_report_adds_up_to_the_round_trips(spark):
+    from pyspark.sql import functions as F
+    log = read_table(spark, data_dir("sf0.01"), "leg_log")
+    load = pairing.pair_load(log, pairs_per_task=500)
+    total = load.agg(F.sum("pairs")).first()[0]
+    assert total == pairing.round_trips(log).count()
+    assert load.filter(F.col("buckets") > 1).count() > 0
