@@ -4,6 +4,7 @@ brute-force versions or exact round trips."""
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from conftest import data_dir
 from farehop import jobs
@@ -21,8 +22,9 @@ class Row:
         self.__dict__.update(kw)
 
 
-def test_round_trips_latest_against_pandas(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trips_latest_against_pandas(spark, folder):
+    base = data_dir(folder)
     log = read_table(spark, base, "leg_log").toPandas()
     log["_fetch"] = pd.to_datetime(log["fetchedAt"], format="%Y-%m-%d %H:%M:%S", errors="coerce")
     log["_fare"] = pd.to_numeric(log["minFare"], errors="coerce")
