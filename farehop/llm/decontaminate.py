@@ -74,16 +74,20 @@ class Benchmark:
         return _sums(across[order], word[order], len(self.vocabulary)) * self.weights[:, None].astype(np.float32)
 
 
-def passages(sizes: np.ndarray, places: np.ndarray, words: np.ndarray):
+def passages(sizes: np.ndarray, places: np.ndarray, words: np.ndarray, overlap: bool = True):
     """Distinct (passage, word) pairs of several texts, sorted, given each
     text's number of found words and their places in it. Also each pair's text
     and each passage's first place."""
     text = np.repeat(np.arange(len(sizes)), sizes)
     last = places // STEP
     width = int(last.max(initial=0)) + 2
-    numbers = np.concatenate([text * width + last, (text * width + last - 1)[last > 0]])
     size = int(words.max(initial=0)) + 1
-    pairs = np.unique(numbers * size + np.concatenate([words, words[last > 0]]))
+    if overlap:
+        numbers = np.concatenate([text * width + last, (text * width + last - 1)[last > 0]])
+        words = np.concatenate([words, words[last > 0]])
+    else:
+        numbers = text * width + last // 2 * 2
+    pairs = np.unique(numbers * size + words)
     numbers, word = np.divmod(pairs, size)
     return numbers, word, numbers // width, numbers % width * STEP
 
@@ -107,6 +111,13 @@ def _number_words(texts: DataFrame, items: Benchmark) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, places array<int>, words array<int>").filter("size(words) > 0")
 
 
+def _slices(batches, rows: int = 500):
+    """Parts of the batches, to bound the vectors held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _found(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places, words = batch.column("places"), batch.column("words")
     return np.diff(places.offsets.to_numpy()), places.flatten().to_numpy().astype(np.int64), words.flatten().to_numpy().astype(np.int64)
@@ -124,8 +135,8 @@ def _learn_space(numbered: DataFrame, items: Benchmark, dimensions: int, seed: i
 
     def count(batches):
         found, total = np.zeros(size, np.int64), 0
-        for batch in batches:
-            passage, word, _, _ = passages(*_found(batch))
+        for batch in _slices(batches):
+            passage, word, _, _ = passages(*_found(batch), overlap=False)
             found += np.bincount(word, minlength=size)
             total += np.count_nonzero(np.diff(passage)) + 1
         yield pa.record_batch([pa.array(np.arange(-1, size)), pa.array(np.append(total, found))], ["word", "n"])
@@ -141,8 +152,8 @@ def _learn_space(numbered: DataFrame, items: Benchmark, dimensions: int, seed: i
     def multiply(batches):
         items, random = shared.value
         total = np.zeros((size, dimensions))
-        for batch in batches:
-            passage, word, _, _ = passages(*_found(batch))
+        for batch in _slices(batches):
+            passage, word, _, _ = passages(*_found(batch), overlap=False)
             used, passage = np.unique(passage, return_inverse=True)
             total += items.gram(word, passage, len(used), random)
         yield pa.record_batch([pa.array(np.arange(size)), pa.array(list(total.astype(np.float32)), pa.list_(pa.float32()))], ["word", "row"])
@@ -171,7 +182,7 @@ def _search(numbered: DataFrame, items: Benchmark, basis: np.ndarray, alike: flo
 
     def run(batches):
         items, basis, known, least = shared.value
-        for batch in (part.slice(start, 1000) for part in batches for start in range(0, part.num_rows, 1000)):
+        for batch in _slices(batches):
             sizes, places, words = _found(batch)
             ends = np.cumsum(sizes)
             passage, word, text, first = passages(sizes, places, words)
@@ -189,6 +200,9 @@ def _search(numbered: DataFrame, items: Benchmark, basis: np.ndarray, alike: flo
                 own = places[begins[doc] : ends[doc]]
                 low, high = begins[doc] + np.searchsorted(own, [begin - items.lengths[n], begin + WINDOW + items.lengths[n]])
                 region = words[low:high].tolist()
+                present = set(region)  # no more words can follow in order than are there
+                if sum(map(present.__contains__, items.sequences[n])) < in_order * len(items.sequences[n]):
+                    continue
                 share = common_subsequence(items.sequences[n], region) / len(items.sequences[n])
                 answer = len(items.answers[n].intersection(region)) / max(1, len(items.answers[n]))
                 best[doc, n] = max(best.get((doc, n), (0.0, 0.0)), (share, answer))
