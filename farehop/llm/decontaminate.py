@@ -67,6 +67,19 @@ class Benchmark:
     def vectors(self, word: np.ndarray, passage: np.ndarray, count: int, basis: np.ndarray) -> np.ndarray:
         return _sums(basis[word] * self.weights[word, None].astype(np.float32), passage, count)
 
+    def shared(self, pairs: tuple, word: np.ndarray, window: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (window, passage) pairs whose common words have the passage's
+        least weight."""
+        windows, wanted = pairs
+        begins, ends = np.searchsorted(window, windows, "left"), np.searchsorted(window, windows, "right")
+        sizes = ends - begins
+        pair = np.repeat(np.arange(len(windows)), sizes)
+        words = word[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        keys, own = wanted[pair] * len(self.vocabulary) + words, self.passage * len(self.vocabulary) + self.word
+        common = own[np.minimum(np.searchsorted(own, keys), len(own) - 1)] == keys
+        good = _sums(np.where(common, self.weights[words] ** 2, 0), pair, len(windows)) >= least[wanted]
+        return windows[good], wanted[good]
+
     def gram(self, word: np.ndarray, passage: np.ndarray, count: int, right: np.ndarray) -> np.ndarray:
         """A'(A right) for the TF-IDF rows A given by (passage, word) pairs."""
         across = self.vectors(word, passage, count, right)[passage]
@@ -195,7 +208,7 @@ def _search(numbered: DataFrame, items: Benchmark, basis: np.ndarray, alike: flo
             close = (latent @ known.T >= alike) & (weight[heavy][:, None] >= least)
             text, first, begins = text[at[heavy]], first[at[heavy]], ends - sizes
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for window, wanted in zip(*np.nonzero(close)):
+            for window, wanted in zip(*items.shared(np.nonzero(close), word[mine], number[passage[mine]], least)):
                 doc, begin, n = int(text[window]), first[window], int(items.owner[wanted])
                 own = places[begins[doc] : ends[doc]]
                 low, high = begins[doc] + np.searchsorted(own, [begin - items.lengths[n], begin + WINDOW + items.lengths[n]])
