@@ -33,9 +33,10 @@ LOWCOST_CARRIERS = (
 DEFAULT_CARRIER_ALLOW_LIST = ("Ryanair", "Wizzair")
 
 # Text layouts of the leg log and of the API responses.
-LEG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
-FETCH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-TRIP_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)?\s*\z"
+LEG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
+FETCH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+TRIP_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 # Request path templates of the schedule and fare APIs.
 OUTBOUND_PATH = "/v1/json/from/%s/departing/%d/%d/%d/%d"

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehop.config import NUMBER_PATTERN
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -10,8 +12,8 @@ def _col(c):
 
 def fare_number(c) -> Column:
     """Fare text or number as a double; 'NaN', empty and non-numeric give NULL."""
-    value = _col(c).try_cast("double")
-    return F.nanvl(value, F.lit(None).cast("double"))
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def fare_int(c) -> Column:

@@ -125,12 +125,11 @@ def _serving_dates(dep_col: str, days: int) -> F.Column:
     return F.sequence(F.date_sub(day, days), day)
 
 
-def _buckets(n_o, n_i, pairs_per_task: int, max_buckets: int):
+def _buckets(n_o, n_i, pairs_per_task: int):
     """Salt buckets of a key: enough for about ``pairs_per_task`` pairs per
     task, at most the legs of the larger side (which is the one split)."""
     wanted = F.ceil((n_o * n_i).cast("double") / F.lit(float(pairs_per_task))).cast("bigint")
-    return F.least(F.greatest(wanted, F.lit(1).cast("bigint")), F.greatest(n_o, n_i),
-                   F.lit(max_buckets).cast("bigint")).cast("int")
+    return F.least(F.greatest(wanted, F.lit(1).cast("bigint")), F.greatest(n_o, n_i)).cast("int")
 
 
 def _salts(split: F.Column, tag: F.Column, buckets: F.Column) -> F.Column:
@@ -155,7 +154,6 @@ def pair_legs(
     latest_only: bool = False,
     return_within_days: int | None = None,
     pairs_per_task: int = 2_000_000,
-    max_buckets: int = 4096,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """All itineraries of ``legs`` with the hidden tie-break columns
@@ -253,7 +251,7 @@ def pair_legs(
     # smaller side is copied into every bucket.
     per_key = (
         n_o.join(n_i, keys)
-        .withColumn("_buckets", _buckets(F.col("_n_o"), F.col("_n_i"), pairs_per_task, max_buckets))
+        .withColumn("_buckets", _buckets(F.col("_n_o"), F.col("_n_i"), pairs_per_task))
         .withColumn("_split_out", F.col("_n_o") >= F.col("_n_i"))
     )
 
@@ -269,7 +267,10 @@ def pair_legs(
         .withColumn("_salt", _salts(~F.col("_split_out"), F.col("inbound__tag"), F.col("_buckets")))
         .drop("_buckets", "_split_out")
     )
-    pairs = o2.join(i2, keys + ["_salt"])
+    # The number of partitions is stated, as adaptive execution would judge the
+    # buckets by their small input and merge them into one task.
+    tasks = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = o2.repartition(tasks, *keys, "_salt").join(i2.repartition(tasks, *keys, "_salt"), keys + ["_salt"])
 
     if after_arrival:
         pairs = pairs.filter(F.col("inbound__dep") > F.col("_arr"))
@@ -305,7 +306,7 @@ def pair_legs(
 
 
 def pair_load(legs: DataFrame, per_trip: bool = True, pairs_per_task: int = 2_000_000,
-              max_buckets: int = 4096, outbound_hours=OUTBOUND_PAIR_HOURS,
+              outbound_hours=OUTBOUND_PAIR_HOURS,
               return_hours=RETURN_PAIR_HOURS) -> DataFrame:
     """Per pairing key: outbound legs, return legs, pairs and the salt
     buckets the pairing will use. A planning report for sizing
@@ -319,7 +320,7 @@ def pair_load(legs: DataFrame, per_trip: bool = True, pairs_per_task: int = 2_00
         *keys, F.col("departureAirportFsCode").alias("destination")).agg(F.count(F.lit(1)).alias("return_legs"))
     both = o.join(i, keys + ["destination"])
     return both.withColumn("pairs", F.col("outbound_legs") * F.col("return_legs")).withColumn(
-        "buckets", _buckets(F.col("outbound_legs"), F.col("return_legs"), pairs_per_task, max_buckets))
+        "buckets", _buckets(F.col("outbound_legs"), F.col("return_legs"), pairs_per_task))
 
 
 def rank_itineraries(pairs: DataFrame, columns: Sequence[str] = ITINERARY_COLUMNS) -> DataFrame:

@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = conf or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

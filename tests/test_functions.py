@@ -101,3 +101,9 @@ def test_command_line_lists_every_job():
     names = available_jobs()
     assert {"round_trips", "collect_legs", "leg_log_stream_ingest", "estimated_round_trips"} <= set(names)
     assert "leg_log" in names and "_run" not in names
+
+
+def test_type_suffixes_and_trailing_newlines_are_no_values(spark):
+    assert one_column(spark, ["12f", "12d", "1e2", "-3.5", "Infinity", " 7 "], "string", fare_number) == [None, None, 100.0, -3.5, None, 7.0]
+    assert one_column(spark, ["2025-06-06T17:05:09.250\n"], "string", parse_leg_time) == [None]
+    assert one_column(spark, ["2025-06-06\n"], "string", parse_trip_date) == [None]

@@ -170,3 +170,11 @@ def test_return_heavy_hot_destination_is_salted_and_exact(spark):
     got = Counter((r.flight_id, r.inbound_flight_id, r.min_total_fare)
                   for r in pairing.round_trips(heavy, pairs_per_task=100).collect())
     assert got == brute_force(heavy.collect())
+
+
+def test_hot_destination_is_paired_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+    log = hub_log(spark)
+    pairs = pairing.pair_legs(log, pairs_per_task=200)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 6 and max(per_task) < sum(per_task) / 2
