@@ -12,13 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehop.operators import dimensions, health, log_reports, pairing, quotes, scans, search, sketches
+from farehop.operators import dimensions, health, log_reports, pairing, picks, quotes, runs, scans, search, sketches
 from farehop.operators.fare_model import estimate_missing_fares, with_estimated_fares
 from farehop.operators.legs import with_source_row_id
 from farehop.plans import publish
 from farehop.plans.collect import collect
 from farehop.session import checkpoint_root, run_id
-from farehop.sources import storage
+from farehop.sources import run_log, storage
 from farehop.sources.leg_log import append_json_lines, conform_leg_log, read_exported, split_leg_log
 from farehop.sources.responses import landed, landed_by_kind
 from farehop.sources.tables import read_table, table_path
@@ -112,6 +112,11 @@ def round_trips_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.round_trips(leg_log(spark, data_dir), SEARCH_COLUMNS, per_trip=False)
 
 
+def weekend_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced round trips that no other of their trip beats on both fare and stay."""
+    return picks.weekend_picks(_raw_log(spark, data_dir))
+
+
 def departure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged legs that qualify as evening outbound or evening return legs."""
     return pairing.departure_windows(_raw_log(spark, data_dir))
@@ -282,24 +287,24 @@ def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs decoded from the landed responses of the outbound grid."""
-    legs = _run(spark, data_dir).outbound_legs
+    legs = _run(spark, data_dir, staged=False).outbound_legs
     return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
                        "departureTime", "arrivalTime", "home", "hour", "stops", "arrivalTerminal")
 
 
 def destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct destinations reached by each trip's outbound legs, which drive the return grid."""
-    return _run(spark, data_dir).destinations
+    return _run(spark, data_dir, staged=False).destinations
 
 
 def inbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return schedule grid: each reached destination to each home on the return date."""
-    return _run(spark, data_dir).inbound_requests
+    return _run(spark, data_dir, staged=False).inbound_requests
 
 
 def inbound_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs decoded from the landed responses of the return grid."""
-    legs = _run(spark, data_dir).inbound_legs
+    legs = _run(spark, data_dir, staged=False).inbound_legs
     return legs.select("trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
                        "departureTime", "arrivalTime", "destination", "home")
 
@@ -362,26 +367,78 @@ def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.late_responses(_schedule(spark, data_dir), _fares(spark, data_dir))
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _log_collection(spark, data_dir, run) -> None:
+    """Appends a collection's legs to the collected leg log and writes its
+    reject report.
+
+    A trip's run is named by what had landed for it, so a collection that
+    stopped and starts again adds each trip's legs once, and one that has new
+    responses adds the trip's legs again with their new fetch time.
+    """
+    landed = runs.landed_by_trip(_schedule(spark, data_dir), _fares(spark, data_dir))
+    ids = landed.select("trip_id", F.concat_ws("-", "trip_id", "fetches", F.date_format("latest_fetch", "yyyyMMddHHmmss")).alias("run_id"))
+    ids = ids.join(run.validated.filter("valid").select("trip_id"), "trip_id", "left_semi")
+    run_log.append_runs(spark, run.legs.join(ids, "trip_id"), ids, storage.output_path(spark, "collected_leg_log", data_dir))
+    publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={run_id()}")
+
+
 def collect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole collection run: enriched legs of every valid trip, appended to
-    the collected leg log (each trip once, even over reruns), with the reject
-    report and the trip quarantine written alongside."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
-    stamp = run_id()
+    the collected leg log (once, even over restarts), with the reject report
+    and the trip quarantine written alongside."""
+    run = _run(spark, data_dir, fetched_at=_now())
     publish.write_report(run.validated.filter(~F.col("valid")),
-                         f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={stamp}")
-    publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
-    publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")
+                         f"{storage.output_path(spark, 'trip_quarantine', data_dir)}/run={run_id()}")
+    _log_collection(spark, data_dir, run)
+    return run.legs.select(*COLLECTED_COLUMNS)
+
+
+def collect_legs_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collects the trips that had responses land since their last finished
+    run, and logs their legs as ``collect_legs`` does."""
+    landed = runs.landed_by_trip(_schedule(spark, data_dir), _fares(spark, data_dir))
+    due = runs.due_trips(landed, read_table(spark, data_dir, "collection_runs"))
+    run = collect(_trips(spark, data_dir).join(due, "trip_id", "left_semi"), _schedule(spark, data_dir),
+                  _fares(spark, data_dir), fetched_at=_now(), materialize=_staging(spark))
+    _log_collection(spark, data_dir, run)
     return run.legs.select(*COLLECTED_COLUMNS)
 
 
+def collect_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collects each trip once per recorded run, from what had landed when the
+    run started, and appends the legs of runs the log doesn't hold yet."""
+    recorded = read_table(spark, data_dir, "collection_runs")
+    run = collect(runs.seen_by_runs(_trips(spark, data_dir), recorded),
+                  runs.seen_by_runs(_schedule(spark, data_dir), recorded, "fetched_at"),
+                  runs.seen_by_runs(_fares(spark, data_dir), recorded, "fetched_at"), materialize=_staging(spark))
+    legs = run.legs.withColumnRenamed("trip_id", "run_id").join(
+        recorded.select("run_id", "trip_id", F.col("started_at").alias("fetchedAt")), "run_id")
+    text_id = F.col("run_id").cast("string")
+    run_log.append_runs(spark, legs.withColumn("run_id", text_id), recorded.select(text_id.alias("run_id")),
+                        storage.output_path(spark, "run_leg_log", data_dir))
+    return legs.select("run_id", *COLLECTED_COLUMNS, "fetchedAt")
+
+
+def calls_to_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule and fare calls that no trip has a usable response for, each path once."""
+    run = _run(spark, data_dir)
+    return health.calls_to_make(run.outbound_answered, run.inbound_answered, run.priced)
+
+
+def fare_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each trip's fares moved from run to run, to tell whether to book or wait."""
+    return runs.fare_changes(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "collection_runs"))
+
+
 def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect legs from landed responses, then pair, price and rank each
     trip's round trips; legs, itineraries and rejects are stored."""
-    run = _run(spark, data_dir, fetched_at=datetime.now(timezone.utc).replace(tzinfo=None))
-    stamp = run_id()
-    publish.append_new_trips(spark, run.legs, storage.output_path(spark, "collected_leg_log", data_dir))
-    publish.write_report(run.rejects, f"{storage.output_path(spark, 'collection_rejects', data_dir)}/run={stamp}")
+    run = _run(spark, data_dir, fetched_at=_now())
+    _log_collection(spark, data_dir, run)
     found = pairing.pair_legs(run.legs).drop("_otag", "_itag")
     appended = publish.append_itineraries(spark, found, storage.output_path(spark, "search_itineraries", data_dir))
     return appended.orderBy("min_total_fare", F.col("flight_id").asc_nulls_last(),
@@ -398,7 +455,7 @@ def load_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp = run_id()
     typed_path = f"{storage.output_path(spark, 'leg_log_typed', data_dir)}/run={stamp}"
     (typed.withColumn("departure_date", F.to_date("departureTime"))
-     .sortWithinPartitions("departure_date", "direction")
+     .hint("rebalance", "departure_date", "direction")
      .write.partitionBy("departure_date", "direction").parquet(typed_path))
     publish.write_report(quarantine, f"{storage.output_path(spark, 'leg_log_quarantine', data_dir)}/run={stamp}")
     return spark.read.parquet(typed_path).select(*LOADED_COLUMNS)
@@ -435,6 +492,14 @@ def itinerary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.select("trip_id", "flight_id", "inbound_flight_id", "min_total_fare", "expires_at")
 
 
+def shared_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked round trips with all their columns, published as the catalog's
+    view ``shared_weekend_itineraries`` for other sessions."""
+    found = pairing.round_trips(leg_log(spark, data_dir), pairing.ITINERARY_COLUMNS)
+    return publish.publish_table(spark, found, "shared_weekend_itineraries",
+                                 storage.output_path(spark, "shared_itineraries", data_dir))
+
+
 # Streaming ------------------------------------------------------------------------
 
 def _stream_paths(spark, job, data_dir):

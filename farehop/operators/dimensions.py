@@ -5,7 +5,7 @@ airlines its legs mention. Within a trip the first record seen for a code
 wins, whole: outbound responses before return ones, outbound by home
 position then hour, return by destination code then home position, then the
 position in the appendix array. The winner is picked with a grouped
-``min_by`` over that order, a hash aggregate that pre-aggregates map-side.
+``min_by`` over that order, which aggregates partially in each task first.
 """
 
 from pyspark.sql import DataFrame

@@ -82,3 +82,28 @@ def late_responses(schedule: DataFrame, fares: DataFrame) -> DataFrame:
         "days_late", F.datediff(F.to_date("fetched_at"), F.col("asked_date")))
     return dated.filter(F.col("asked_date").isNull() | (F.col("days_late") >= 0)).select(
         "kind", "response_id", "trip_id", "request_path", "asked_date", F.col("days_late").cast("int"))
+
+
+def calls_to_make(outbound_answered: DataFrame, inbound_answered: DataFrame, priced: DataFrame) -> DataFrame:
+    """Request paths that no trip has a usable response for, each once, with
+    the number of trips asking and of fetches they made so far."""
+    def requests(table, kind, usable):
+        return table.select(F.lit(kind).alias("kind"), "request_path", "trip_id", "fetch_count", usable.alias("usable"))
+
+    flights = F.coalesce("has_flights", F.lit(False))
+    asked = (
+        requests(outbound_answered, "outbound", flights)
+        .unionByName(requests(inbound_answered, "inbound", flights))
+        .unionByName(requests(priced, "fare", F.col("outcome").isin("priced", "no_quotes")))
+        .filter(F.col("request_path").isNotNull())
+    )
+    # A trip may name a home twice; its fetches of a path count once.
+    by_trip = asked.groupBy("kind", "request_path", "trip_id").agg(
+        F.max("usable").alias("usable"), F.max(F.coalesce("fetch_count", F.lit(0))).alias("fetches"))
+    api = F.when(F.col("kind") == "fare", "fare").otherwise("schedule")
+    return (
+        by_trip.groupBy("kind", "request_path")
+        .agg(F.max("usable").alias("usable"), F.count(F.lit(1)).alias("trips"), F.sum("fetches").alias("attempts"))
+        .filter(~F.col("usable"))
+        .select("kind", "request_path", asked_date(api, F.col("request_path")).alias("asked_date"), "trips", "attempts")
+    )

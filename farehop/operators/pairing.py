@@ -30,7 +30,7 @@ not replicated.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehop.config import LOWCOST_CARRIERS, OUTBOUND_PAIR_HOURS, RETURN_PAIR_HOURS
@@ -52,6 +52,10 @@ INBOUND_COLUMNS = ["inbound_" + c for c in SIDE_COLUMNS if c != "arrival_city_la
 PAIR_COLUMNS = ["min_total_fare", "outbound_flights_per_day", "inbound_flights_per_day", "is_true_total_price"]
 ITINERARY_COLUMNS = ["trip_id"] + SIDE_COLUMNS + INBOUND_COLUMNS + PAIR_COLUMNS
 
+# Options of pair_legs for real returns only, back home, each log row once.
+CORRECTED_RULES = dict(require_inbound=True, after_arrival=True, same_home=True, distinct_rows=True,
+                       count_by_date=True, unpriced_last=True)
+
 # Leg columns the pairing reads.
 USED_COLUMNS = [
     "trip_id", "carrierFsCode", "flightNumber", "departureAirportFsCode", "arrivalAirportFsCode",
@@ -138,6 +142,33 @@ def _salts(split: F.Column, tag: F.Column, buckets: F.Column) -> F.Column:
                      .otherwise(F.sequence(F.lit(0), buckets - 1)))
 
 
+def _pairs_after_arrival(o: DataFrame, i: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """For groups of either side's legs, the pairs whose return leaves after
+    the outbound leg arrives.
+
+    Running counts cover one row for each distinct time of a key, not one for
+    each leg, so a hot destination stays small.
+    """
+    lands = o.groupBy(*keys, "_gday", "_other", F.col("_arr").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    leaves = i.groupBy(*keys, "inbound__gday", "inbound__other", F.col("inbound__dep").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    none = F.lit(0).cast("bigint")
+    times = (
+        lands.select(*keys, "_at", F.col("_n").alias("_lands"), none.alias("_leaves"))
+        .unionByName(leaves.select(*keys, "_at", none.alias("_lands"), F.col("_n").alias("_leaves")))
+        .groupBy(*keys, "_at").agg(F.sum("_lands").alias("_lands"), F.sum("_leaves").alias("_leaves"))
+    )
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    times = times.select(
+        *keys, "_at",
+        F.sum("_lands").over(by_time.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.sum("_leaves").over(by_time.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
+    )
+    return tuple(
+        side.join(times, [*keys, "_at"]).withColumn("_pairs", F.col("_n") * F.coalesce(other, none))
+        for side, other in ((lands, "_after"), (leaves, "_before"))
+    )
+
+
 def pair_legs(
     legs: DataFrame,
     outbound_hours: tuple[int, int] = OUTBOUND_PAIR_HOURS,
@@ -155,11 +186,13 @@ def pair_legs(
     return_within_days: int | None = None,
     pairs_per_task: int = 2_000_000,
     extra: Sequence[str] = (),
+    with_stay: bool = False,
 ) -> DataFrame:
     """All itineraries of ``legs`` with the hidden tie-break columns
     ``_otag`` and ``_itag``; see :func:`round_trips` for the sorted result.
     ``extra`` names further leg columns carried to the output, as ``c`` for
-    the outbound leg and ``inbound_c`` for the return leg.
+    the outbound leg and ``inbound_c`` for the return leg. ``with_stay`` adds
+    ``stay_minutes``, the whole minutes from the arrival to the return.
 
     ``return_within_days`` keeps only returns leaving on the outbound day or
     up to that many days later. The window is an exact range join written as
@@ -193,7 +226,7 @@ def pair_legs(
     keys = ["_dest"]
     if per_trip:
         o = o.withColumn("_trip", F.col("trip_id"))
-        i = i.withColumn("_trip", F.col("inbound_trip_id"))
+        i = i.withColumnRenamed("inbound_trip_id", "_trip")
         keys = ["_trip"] + keys
     if same_home:
         o = o.withColumn("_home", F.col("_other"))
@@ -267,6 +300,17 @@ def pair_legs(
         .withColumn("_salt", _salts(~F.col("_split_out"), F.col("inbound__tag"), F.col("_buckets")))
         .drop("_buckets", "_split_out")
     )
+    timed = after_arrival or window
+    if timed:
+        # A time condition breaks the product of a key's legs. The pairs that
+        # meet it are counted from the legs, before any is made.
+        o_pairs, i_pairs = (
+            _pairs_after_arrival(o, i, keys) if after_arrival else
+            (o_info.withColumn("_pairs", F.col("_n_od") * F.col("_n_i")), i_info.withColumn("_pairs", F.col("_n_id") * F.col("_n_o")))
+        )
+        for_out, for_back = count_keys + ["_gday", "_other"], count_keys + ["inbound__gday", "inbound__other"]
+        o2 = o2.join(o_pairs.groupBy(*for_out).agg(F.sum("_pairs").cast("bigint").alias("outbound_flights_per_day")), for_out)
+        i2 = i2.join(i_pairs.groupBy(*for_back).agg(F.sum("_pairs").cast("bigint").alias("inbound_flights_per_day")), for_back)
     # The number of partitions is stated, as adaptive execution would judge the
     # buckets by their small input and merge them into one task.
     tasks = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -274,16 +318,7 @@ def pair_legs(
 
     if after_arrival:
         pairs = pairs.filter(F.col("inbound__dep") > F.col("_arr"))
-    if after_arrival or window:
-        # A time condition between the legs breaks the product identity, so
-        # count the surviving pairs per group and join the counts back.
-        c_o = pairs.groupBy(*count_keys, "_gday", "_other").agg(
-            F.count(F.lit(1)).alias("outbound_flights_per_day"))
-        c_i = pairs.groupBy(*count_keys, "inbound__gday", "inbound__other").agg(
-            F.count(F.lit(1)).alias("inbound_flights_per_day"))
-        pairs = pairs.join(c_o, count_keys + ["_gday", "_other"]).join(
-            c_i, count_keys + ["inbound__gday", "inbound__other"])
-    else:
+    if not timed:
         pairs = (
             pairs.withColumn("outbound_flights_per_day", (F.col("_n_od") * F.col("_n_i")).cast("bigint"))
             .withColumn("inbound_flights_per_day", (F.col("_n_id") * F.col("_n_o")).cast("bigint"))
@@ -300,6 +335,8 @@ def pair_legs(
         F.when((F.col("outbound_flights_per_day") == 1) & (F.col("inbound_flights_per_day") == 1), F.lit("Y"))
         .otherwise(F.lit("N")).alias("is_true_total_price"),
         *[F.col(p + c) for c in extra for p in ("", "inbound_")],
+        *([F.floor(F.timestamp_diff("SECOND", F.col("_arr"), F.col("inbound__dep")) / 60).cast("bigint").alias("stay_minutes")]
+          if with_stay else []),
         F.col("_tag").alias("_otag"),
         F.col("inbound__tag").alias("_itag"),
     )
@@ -350,10 +387,7 @@ def round_trips_strict(legs: DataFrame, columns: Sequence[str] = ITINERARY_COLUM
     departing after the outbound leg arrives and landing at its departure
     airport; exact copies of a log row once; per-day counts by full date;
     unpriced pairs last with a NULL total."""
-    opts = dict(require_inbound=True, after_arrival=True, same_home=True, distinct_rows=True,
-                count_by_date=True, unpriced_last=True)
-    opts.update(options)
-    return round_trips(legs, columns, **opts)
+    return round_trips(legs, columns, **(CORRECTED_RULES | options))
 
 
 def departure_windows(legs: DataFrame, outbound_hours=OUTBOUND_PAIR_HOURS,

@@ -60,9 +60,11 @@ class Collection:
         are dropped before the landed-response aggregation shuffles bodies."""
         return responses.join(self._valid.select("trip_id"), "trip_id", "left_semi")
 
-    @cached_property
-    def _landed_schedule(self) -> DataFrame:
-        return landed(self._for_run(self._schedule))
+    def _landed_schedule(self, returns: bool) -> DataFrame:
+        """Landed responses of one phase. Only return paths name both ends, so
+        each body is shuffled for the phase that asks for it."""
+        names_both = F.col("request_path").contains("/to/")
+        return landed(self._for_run(self._schedule.filter(names_both if returns else ~names_both)))
 
     @cached_property
     def outbound_requests(self) -> DataFrame:
@@ -70,7 +72,7 @@ class Collection:
 
     @cached_property
     def outbound_answered(self) -> DataFrame:
-        return self._keep(scans.answer(self.outbound_requests, self._landed_schedule).drop("body"))
+        return self._keep(scans.answer(self.outbound_requests, self._landed_schedule(returns=False)).drop("body"))
 
     @cached_property
     def outbound_legs(self) -> DataFrame:
@@ -86,7 +88,7 @@ class Collection:
 
     @cached_property
     def inbound_answered(self) -> DataFrame:
-        return self._keep(scans.answer(self.inbound_requests, self._landed_schedule).drop("body"))
+        return self._keep(scans.answer(self.inbound_requests, self._landed_schedule(returns=True)).drop("body"))
 
     @cached_property
     def inbound_legs(self) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Storing and publishing results: the leg log, reject reports, the
-itinerary table, the current-legs table and the published view."""
+"""Storing and publishing results: reports, the itinerary table,
+the current-legs table and the published views."""
 
 from datetime import datetime, timedelta, timezone
 
@@ -7,33 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehop.operators.legs import LEG_IDENTITY, latest_legs
-from farehop.schemas import LEG_LOG
+from farehop.session import run_id
 from farehop.sources import storage
-from farehop.sources.leg_log import append_json_lines, read_leg_log_json
-
-
-TRIP_BUCKET = "trip_bucket"
-
-
-def append_new_trips(spark: SparkSession, legs: DataFrame, log_path: str, buckets: int = 64) -> DataFrame:
-    """Appends to a JSON-lines leg log the legs of trips it does not hold yet
-    and returns what was appended.
-
-    Spark commits a write job as a whole, so a run stopped before its commit
-    leaves no visible rows and a rerun appends every trip, while a rerun after
-    the commit appends nothing: each trip's legs end up in the log once. The
-    log is partitioned by a hash bucket of trip_id, so finding the trips
-    already present reads only the buckets of this run's trips (a list of
-    at most ``buckets`` small ints), not the whole log.
-    """
-    new = legs.withColumn(TRIP_BUCKET, F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int"))
-    if storage.exists(spark, log_path):
-        touched = [r[0] for r in new.select(TRIP_BUCKET).distinct().collect()]
-        present = (read_leg_log_json(spark, log_path, LEG_LOG)
-                   .filter(F.col(TRIP_BUCKET).isin(touched)).select("trip_id").distinct())
-        new = new.join(present, "trip_id", "left_anti")
-    append_json_lines(new, log_path, partition_by=[TRIP_BUCKET])
-    return new.drop(TRIP_BUCKET)
 
 
 def write_report(df: DataFrame, path: str) -> str:
@@ -44,12 +19,27 @@ def write_report(df: DataFrame, path: str) -> str:
 
 def append_itineraries(spark: SparkSession, itineraries: DataFrame, table_path: str,
                        loaded_at: datetime | None = None) -> DataFrame:
-    """Appends itineraries with one load stamp to the itinerary table and
-    returns the rows of this load, read back from the table."""
+    """Appends itineraries with one load stamp to the itinerary table, as a
+    partition of their own, and returns the rows of this load, read from it."""
     stamp = (loaded_at or datetime.now(timezone.utc)).replace(tzinfo=timezone.utc)
-    stamp_col = F.lit(stamp).cast("timestamp")
-    itineraries.withColumn("loaded_at", stamp_col).write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path).filter(F.col("loaded_at") == stamp_col)
+    path = f"{table_path}/load={run_id()}"
+    itineraries.withColumn("loaded_at", F.lit(stamp).cast("timestamp")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_table(spark: SparkSession, itineraries: DataFrame, name: str, root: str,
+                  lifetime: timedelta = timedelta(hours=48), published_at: datetime | None = None) -> DataFrame:
+    """Stores the itineraries with ``expires_at`` and points the catalog's view
+    ``name`` at them, which other and, with a shared catalog, later sessions
+    can read.
+
+    Every publication is written whole before the view moves to it, so a
+    reader sees the old rows or the new ones.
+    """
+    start = (published_at or datetime.now(timezone.utc)).replace(tzinfo=timezone.utc)
+    path = storage.write_version(spark, itineraries.withColumn("expires_at", F.lit(start + lifetime).cast("timestamp")), root)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
 
 
 def publish_view(spark: SparkSession, itineraries: DataFrame, name: str,

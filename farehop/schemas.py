@@ -52,15 +52,12 @@ AIRLINE = T.StructType([
     T.StructField("active", B),
 ])
 
-CORRUPT = "_corrupt_record"
-
 SCHEDULE_BODY = T.StructType([
     T.StructField("scheduledFlights", T.ArrayType(LEG)),
     T.StructField("appendix", T.StructType([
         T.StructField("airports", T.ArrayType(AIRPORT)),
         T.StructField("airlines", T.ArrayType(AIRLINE)),
     ])),
-    T.StructField(CORRUPT, S),
 ])
 
 QUOTE = T.StructType([
@@ -72,10 +69,9 @@ QUOTE = T.StructType([
 
 FARE_BODY = T.StructType([
     T.StructField("Quotes", T.ArrayType(QUOTE)),
-    T.StructField(CORRUPT, S),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 AIRPORT_ATTRS = [f.name for f in AIRPORT.fields]
 AIRLINE_ATTRS = [f.name for f in AIRLINE.fields]

@@ -7,8 +7,9 @@ request is answered by joining the request table to these rows.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from farehop.schemas import CORRUPT, FARE_BODY, JSON_OPTIONS, SCHEDULE_BODY
+from farehop.schemas import FARE_BODY, JSON_OPTIONS, SCHEDULE_BODY
 
 RESPONSE_COLUMNS = ["response_id", "trip_id", "request_path", "fetched_at", "status_code", "body"]
 
@@ -17,9 +18,9 @@ def landed(responses: DataFrame, keys=("trip_id", "request_path")) -> DataFrame:
     """One row per request key: the latest fetch, ties to the higher
     response_id, with fetch_count, the number of fetches of that key.
 
-    A grouped ``max_by`` over a (fetched_at, response_id) struct keeps this a
-    hash aggregate with map-side partial aggregation, so a request fetched
-    many times never gathers its fetches into one task.
+    The grouped ``max_by`` over a (fetched_at, response_id) struct aggregates
+    partially in each task, so a request fetched many times never gathers its
+    fetches into one task.
     """
     keys = list(keys)
     order = F.struct("fetched_at", "response_id")
@@ -42,22 +43,30 @@ def landed_by_kind(schedule: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def _is_object(body: Column, decoded: Column) -> Column:
+def _with_object(df: DataFrame, body: str, schema: T.StructType, name: str) -> DataFrame:
+    """Adds the body's JSON object as ``name``; NULL when the body is
+    anything but one JSON object.
+
+    A field of another type than declared is NULL by itself and leaves the
+    others as they are. The body is decoded as the element of an array, so that
+    text after the object makes it invalid.
+    """
+    wrapped = T.StructType([T.StructField("body", T.ArrayType(schema))])
+    text = F.concat(F.lit('{"body":['), F.col(body), F.lit("]}"))
     return (
-        body.isNotNull()
-        & decoded[CORRUPT].isNull()
-        & F.ltrim(body).startswith("{")
+        df.withColumn("_objects", F.from_json(text, wrapped, JSON_OPTIONS)["body"])
+        .withColumn(name, F.when(F.size("_objects") == 1, F.get("_objects", 0)))
+        .drop("_objects")
     )
 
 
 def decode_schedule(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``sched`` (the decoded body) and the flags ``is_object`` and
     ``has_flights`` (an object holding a scheduledFlights array)."""
-    decoded = F.from_json(F.col(body), SCHEDULE_BODY, JSON_OPTIONS)
     return (
-        df.withColumn("sched", decoded)
-        .withColumn("is_object", F.coalesce(_is_object(F.col(body), F.col("sched")), F.lit(False)))
-        .withColumn("has_flights", F.col("is_object") & F.col("sched.scheduledFlights").isNotNull())
+        _with_object(df, body, SCHEDULE_BODY, "sched")
+        .withColumn("is_object", F.col("sched").isNotNull())
+        .withColumn("has_flights", F.col("sched.scheduledFlights").isNotNull())
     )
 
 
@@ -65,12 +74,11 @@ def decode_fare(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``quotes`` (the Quotes array or NULL), ``is_object`` and the first
     quote's price ``first_price`` with its ``outcome``:
     'priced', 'no_quotes', 'no_min_price' or 'failed'."""
-    decoded = F.from_json(F.col(body), FARE_BODY, JSON_OPTIONS)
     first = F.get(F.col("quotes"), 0)
     return (
-        df.withColumn("fare_body", decoded)
-        .withColumn("is_object", F.coalesce(_is_object(F.col(body), F.col("fare_body")), F.lit(False)))
-        .withColumn("quotes", F.when(F.col("is_object"), F.col("fare_body.Quotes")))
+        _with_object(df, body, FARE_BODY, "fare_body")
+        .withColumn("is_object", F.col("fare_body").isNotNull())
+        .withColumn("quotes", F.col("fare_body.Quotes"))
         .withColumn(
             "outcome",
             F.when(~F.col("is_object"), F.lit("failed"))

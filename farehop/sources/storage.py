@@ -30,6 +30,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/" + COMMITTED)
 
 
+def matching(spark: SparkSession, pattern: str, levels_up: int = 0) -> list[str]:
+    """Paths that match a glob pattern, or their folders so many levels up."""
+    fs, p = _fs(spark, pattern)
+    found = []
+    for status in fs.globStatus(p) or []:
+        path = status.getPath()
+        for _ in range(levels_up):
+            path = path.getParent()
+        found.append(path.toString())
+    return sorted(found)
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)

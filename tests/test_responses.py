@@ -144,3 +144,30 @@ def test_return_grid_follows_destinations(spark):
     assert [r.request_path for r in run.inbound_requests.collect()] == ["/v1/json/from/AAA/to/STN/departing/2019/6/16"]
     assert [r.flightNumber for r in run.inbound_legs.collect()] == ["9"]
     assert sorted(r.direction for r in run.legs.collect()) == ["inbound", "outbound", "outbound"]
+
+
+@pytest.mark.parametrize("change, legs, reason", [
+    (lambda b: b.replace('"stops": 0', '"stops": "0"', 1), 2, None),
+    (lambda b: b.replace('"elevationFeet": 3', '"elevationFeet": 12.5'), 2, None),
+    (lambda b: "\n\t" + b, 2, None),
+    (lambda b: b + " <html>", 0, "not_json"),
+    (lambda b: b + b, 0, "not_json"),
+    (lambda b: f"[{b}]", 0, "not_json"),
+    (lambda b: '{"scheduledFlights": "none"}', 0, "no_flights"),
+    (lambda b: "null", 0, "not_json"),
+])
+def test_one_odd_field_leaves_the_rest_of_a_response(spark, change, legs, reason):
+    times = [leg("STN", "AAA", f"2019-06-14T17:{m}:00.000") for m in (10, 20)]
+    rows = [(1, 1, OUT + "17", FETCH, 200, change(schedule(times, BASE_AIRPORTS)))]
+    run = collect(*frames(spark, rows, None))
+    assert run.outbound_legs.count() == legs
+    assert run.airports.count() == legs
+    found = run.rejects.filter(F.col("request_path") == OUT + "17").collect()
+    assert [r.reason for r in found] == ([reason] if reason else [])
+
+
+def test_a_text_quote_id_leaves_the_price(spark):
+    rows = [(1, 1, OUT + "17", FETCH, 200, schedule([leg("STN", "AAA", "2019-06-14T17:30:00.000")], BASE_AIRPORTS))]
+    quote = json.dumps({"Quotes": [{"QuoteId": "x1", "MinPrice": 30.0, "Direct": True}]})
+    run = collect(*frames(spark, rows, [fare("STN", "AAA", "2019-06-14", quote, 1)]))
+    assert [(r.min_fare, r.outcome) for r in run.priced.collect()] == [(30.0, "priced")]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from farehop.plans import publish
-from farehop.sources import storage
+from farehop.sources import run_log, storage
 from farehop.sources.leg_log import append_json_lines, read_exported, split_leg_log
 from farehop.sources.tables import read_table
 from oracle import canon
@@ -71,12 +71,29 @@ def test_latest_fetch_then_highest_fare_wins(spark):
     assert got == {1: 5.0, 2: None}
 
 
-def test_append_new_trips_once(spark):
+def test_each_run_is_logged_once(spark):
     typed, _ = typed_log(spark, "sf0.01")
     path = fresh() + "/log"
-    publish.append_new_trips(spark, typed, path)
-    publish.append_new_trips(spark, typed, path)
-    assert read_exported(spark, path).count() == typed.count()
+    first = typed.withColumn("run_id", F.lit("1"))
+    ids = first.select("run_id").distinct()
+    run_log.append_runs(spark, first, ids, path)
+    run_log.append_runs(spark, first, ids, path)
+    assert run_log.logged_legs(spark, path).count() == typed.count()
+    again = typed.withColumn("run_id", F.lit("2"))
+    run_log.append_runs(spark, first.unionByName(again), ids.union(again.select("run_id").distinct()), path)
+    logged = run_log.logged_legs(spark, path)
+    assert {r.run_id: r["count"] for r in logged.groupBy("run_id").count().collect()} == {"1": typed.count(), "2": typed.count()}
+
+
+def test_a_run_stopped_while_writing_is_logged_whole_when_it_starts_again(spark):
+    typed, _ = typed_log(spark)
+    path = fresh() + "/log"
+    legs = typed.withColumn("run_id", F.lit("1"))
+    # Half of the legs, as a stop before the commit leaves them.
+    append_json_lines(legs.filter(F.xxhash64("flightNumber") % 2 == 0), f"{path}/batch=0/legs")
+    assert run_log.logged_legs(spark, path).count() == 0
+    run_log.append_runs(spark, legs, legs.select("run_id").distinct(), path)
+    assert run_log.logged_legs(spark, path).count() == typed.count()
 
 
 def test_itinerary_table_appends_loads(spark):
@@ -111,3 +128,13 @@ def test_conform_adds_declared_fields_and_keeps_unknown_ones(spark):
     bad = spark.createDataFrame([(1, [1])], "trip_id bigint, isCodeshare array<int>")
     with pytest.raises(TypeError):
         conform_leg_log(bad)
+
+
+def test_shared_view_is_read_by_other_sessions_and_replaced_whole(spark):
+    df = spark.createDataFrame([(1, "a")], "trip_id bigint, flight_id string")
+    root = fresh() + "/shared"
+    publish.publish_table(spark, df, "shared_test_view", root)
+    other = spark.newSession()
+    assert other.table("shared_test_view").count() == 1
+    publish.publish_table(spark, df.union(df), "shared_test_view", root)
+    assert other.table("shared_test_view").count() == 2
