@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from farehop.llm.words import words_of
 from farehop.sources.storage import stage
 
-WINDOW = 48  # words of a passage; passages overlap by half
-STEP = WINDOW // 2
+STEP = 24  # words that a copy may be longer than its item
 FEW = 8  # an item with fewer telling words is looked for by all its words
 
 
@@ -29,15 +29,6 @@ def common_subsequence(left: list, right: list) -> int:
     return len(left) - row.bit_count()
 
 
-def _sums(values: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
-    """Sums of ``values`` by sorted group number."""
-    out = np.zeros((count, *values.shape[1:]), values.dtype)
-    if len(values):
-        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        out[group[starts]] = np.add.reduceat(values, starts)
-    return out
-
-
 class Benchmark:
     """The items to look for, as numbers of their telling words.
 
@@ -58,51 +49,43 @@ class Benchmark:
         # The answer is an item's last sentence.
         ends = [max([n + 1 for n, word in enumerate(words[:-1]) if word[-1:] in b".?!"], default=0) for words in texts]
         self.answers = [{self.vocabulary[word] for word in words[end:] if word in kept} for words, end in zip(texts, ends)]
-        places = [[n for n, word in enumerate(words) if word in kept] for words in texts]
-        window, self.word, self.owner, _ = passages(np.array([*map(len, places)]), np.concatenate(places), np.concatenate(self.sequences))
-        used, self.passage = np.unique(window, return_inverse=True)
-        self.owner = self.owner[np.searchsorted(window, used)]
-        self.weights = np.ones(len(self.vocabulary))
-
-    def vectors(self, word: np.ndarray, passage: np.ndarray, count: int, basis: np.ndarray) -> np.ndarray:
-        return _sums(basis[word] * self.weights[word, None].astype(np.float32), passage, count)
-
-    def shared(self, pairs: tuple, word: np.ndarray, window: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (window, passage) pairs whose common words have the passage's
-        least weight."""
-        windows, wanted = pairs
-        begins, ends = np.searchsorted(window, windows, "left"), np.searchsorted(window, windows, "right")
-        sizes = ends - begins
-        pair = np.repeat(np.arange(len(windows)), sizes)
-        words = word[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        keys, own = wanted[pair] * len(self.vocabulary) + words, self.passage * len(self.vocabulary) + self.word
-        common = own[np.minimum(np.searchsorted(own, keys), len(own) - 1)] == keys
-        good = _sums(np.where(common, self.weights[words] ** 2, 0), pair, len(windows)) >= least[wanted]
-        return windows[good], wanted[good]
-
-    def gram(self, word: np.ndarray, passage: np.ndarray, count: int, right: np.ndarray) -> np.ndarray:
-        """A'(A right) for the TF-IDF rows A given by (passage, word) pairs."""
-        across = self.vectors(word, passage, count, right)[passage]
-        order = np.argsort(word, kind="stable")
-        return _sums(across[order], word[order], len(self.vocabulary)) * self.weights[:, None].astype(np.float32)
-
-
-def passages(sizes: np.ndarray, places: np.ndarray, words: np.ndarray, overlap: bool = True):
-    """Distinct (passage, word) pairs of several texts, sorted, given each
-    text's number of found words and their places in it. Also each pair's text
-    and each passage's first place."""
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    last = places // STEP
-    width = int(last.max(initial=0)) + 2
-    size = int(words.max(initial=0)) + 1
-    if overlap:
-        numbers = np.concatenate([text * width + last, (text * width + last - 1)[last > 0]])
-        words = np.concatenate([words, words[last > 0]])
-    else:
-        numbers = text * width + last // 2 * 2
-    pairs = np.unique(numbers * size + words)
-    numbers, word = np.divmod(pairs, size)
-    return numbers, word, numbers // width, numbers % width * STEP
+        self.spans = np.array(self.lengths) + STEP
+
+    def index(self, seen: np.ndarray, in_order: float, searched: float = 0.6) -> None:
+        """Lists the items to think of at each word, given how often documents
+        have the words.
+
+        An item is listed under its rarest words, which fill ``searched`` of its
+        places. A copy may lack some places, but even if it has all others, it
+        has ``least`` of these. So no copy is missed.
+        """
+        pairs, self.least = [], np.ones(len(self.sequences), np.int64)
+        for item, words in enumerate(self.sequences):
+            needed, held = ceil(in_order * len(words) - 1e-9), 0
+            for word, n in sorted(Counter(words).items(), key=lambda x: (seen[x[0]], x[0])):
+                if held >= searched * len(words) and held > len(words) - needed:
+                    break
+                pairs.append((word, item))
+                held += n
+            self.least[item] = max(1, needed - len(words) + held)
+        word, self.listed = np.array(sorted(pairs)).T
+        self.begins = np.searchsorted(word, np.arange(len(self.vocabulary) + 1))
+
+    def candidates(self, text: np.ndarray, places: np.ndarray, words: np.ndarray):
+        """Distinct (text, item, step) where a copy of the item may begin, for
+        found words by text and place."""
+        sizes = self.begins[words + 1] - self.begins[words]
+        listed = np.repeat(self.begins[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        width = int(places.max(initial=0) + self.spans.max()) + 1  # keeps texts and items apart
+        keys = np.repeat(text * len(self.names) * width + places, sizes) + self.listed[listed] * width
+        keys.sort()
+        item = keys // width % len(self.names)
+        last = np.arange(len(keys)) + self.least[item] - 1
+        inside = last < len(keys)
+        near = keys[np.where(inside, last, 0)] - keys < self.spans[item]
+        group, place = np.divmod(keys[inside & near], width)
+        group, step = np.divmod(np.unique(group * width + place // STEP), width)
+        return zip(*(x.tolist() for x in (*np.divmod(group, len(self.names)), step)))
 
 
 def _number_words(texts: DataFrame, items: Benchmark) -> DataFrame:
@@ -124,11 +107,16 @@ def _number_words(texts: DataFrame, items: Benchmark) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, places array<int>, words array<int>").filter("size(words) > 0")
 
 
-def _slices(batches, rows: int = 500):
-    """Parts of the batches, to bound the vectors held at once."""
+def _slices(batches, most: int = 20_000):
+    """Parts of the batches with ``most`` found words or a single text, to bound
+    what is held at once."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        ends, start = np.cumsum(_found(batch)[0]), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def _found(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,91 +124,44 @@ def _found(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.diff(places.offsets.to_numpy()), places.flatten().to_numpy().astype(np.int64), words.flatten().to_numpy().astype(np.int64)
 
 
-def _learn_space(numbered: DataFrame, items: Benchmark, dimensions: int, seed: int) -> np.ndarray:
-    """Orthonormal word directions of the leading singular vectors.
-
-    The passages' TF-IDF matrix A, restricted to the benchmark's words, is never
-    gathered: each task adds up its part of A'(A R) for one random matrix R,
-    and the singular vectors follow from these sums. The benchmark's own
-    passages take part with as much weight as all others together.
-    """
-    spark, size = numbered.sparkSession, len(items.vocabulary)
+def _count_words(numbered: DataFrame, size: int) -> np.ndarray:
+    """How often the documents have each of the benchmark's words."""
 
     def count(batches):
-        found, total = np.zeros(size, np.int64), 0
-        for batch in _slices(batches):
-            passage, word, _, _ = passages(*_found(batch), overlap=False)
-            found += np.bincount(word, minlength=size)
-            total += np.count_nonzero(np.diff(passage)) + 1
-        yield pa.record_batch([pa.array(np.arange(-1, size)), pa.array(np.append(total, found))], ["word", "n"])
+        found = np.zeros(size, np.int64)
+        for batch in batches:
+            found += np.bincount(_found(batch)[2], minlength=size)
+        yield pa.record_batch([pa.array(np.arange(size)), pa.array(found)], ["word", "n"])
 
-    seen = np.zeros(size + 1)
+    seen = np.zeros(size, np.int64)
     for row in numbered.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        seen[row.word + 1] = row.n
-    items.weights = np.log((seen[0] + 2) / (seen[1:] + 1))
-
-    random = np.random.default_rng(seed).standard_normal((size, dimensions)).astype(np.float32)
-    shared = spark.sparkContext.broadcast((items, random))
-
-    def multiply(batches):
-        items, random = shared.value
-        total = np.zeros((size, dimensions))
-        for batch in _slices(batches):
-            passage, word, _, _ = passages(*_found(batch), overlap=False)
-            used, passage = np.unique(passage, return_inverse=True)
-            total += items.gram(word, passage, len(used), random)
-        yield pa.record_batch([pa.array(np.arange(size)), pa.array(list(total.astype(np.float32)), pa.list_(pa.float32()))], ["word", "row"])
-
-    sums = [F.sum(F.get("row", F.lit(k))).alias(f"c{k}") for k in range(dimensions)]
-    product = np.zeros((size, dimensions))
-    for row in numbered.mapInArrow(multiply, "word long, row array<float>").groupBy("word").agg(*sums).collect():
-        product[row[0]] = row[1:]
-    own = items.gram(items.word, items.passage, len(items.owner), random)
-    product = product / max(np.linalg.norm(product), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
-    values, vectors = np.linalg.eigh((random.T @ product + product.T @ random) / 2)
-    good = values > 1e-6 * values.max()
-    left, _, _ = np.linalg.svd(product @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    return left.astype(np.float32)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        seen[row.word] = row.n
+    return seen
 
 
-def _search(numbered: DataFrame, items: Benchmark, basis: np.ndarray, alike: float, in_order: float, answered: float, verbatim: float) -> DataFrame:
-    known = _unit(items.vectors(items.word, items.passage, len(items.owner), basis))
-    # A window that holds over half of a passage has a good part of its weight.
-    least = 0.3 * _sums(items.weights[items.word] ** 2, items.passage, len(items.owner))
-    shared = numbered.sparkSession.sparkContext.broadcast((items, basis, known, least))
+def _search(numbered: DataFrame, items: Benchmark, in_order: float, answered: float, verbatim: float) -> DataFrame:
+    shared = numbered.sparkSession.sparkContext.broadcast(items)
 
     def run(batches):
-        items, basis, known, least = shared.value
+        items = shared.value
         for batch in _slices(batches):
             sizes, places, words = _found(batch)
             ends = np.cumsum(sizes)
-            passage, word, text, first = passages(sizes, places, words)
-            used, at, passage = np.unique(passage, return_index=True, return_inverse=True)
-            weight = _sums(items.weights[word] ** 2, passage, len(used))
-            heavy = weight >= least.min()
-            mine = heavy[passage]
-            number = np.cumsum(heavy) - 1
-            latent = _unit(items.vectors(word[mine], number[passage[mine]], int(heavy.sum()), basis))
-            close = (latent @ known.T >= alike) & (weight[heavy][:, None] >= least)
-            text, first, begins = text[at[heavy]], first[at[heavy]], ends - sizes
+            begins = ends - sizes
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for window, wanted in zip(*items.shared(np.nonzero(close), word[mine], number[passage[mine]], least)):
-                doc, begin, n = int(text[window]), first[window], int(items.owner[wanted])
+            for doc, n, step in items.candidates(np.repeat(np.arange(len(sizes)), sizes), places, words):
                 own = places[begins[doc] : ends[doc]]
-                low, high = begins[doc] + np.searchsorted(own, [begin - items.lengths[n], begin + WINDOW + items.lengths[n]])
+                low, high = begins[doc] + np.searchsorted(own, [step * STEP - items.spans[n], (step + 1) * STEP + items.spans[n]])
                 region = words[low:high].tolist()
                 present = set(region)  # no more words can follow in order than are there
                 if sum(map(present.__contains__, items.sequences[n])) < in_order * len(items.sequences[n]):
                     continue
                 share = common_subsequence(items.sequences[n], region) / len(items.sequences[n])
                 answer = len(items.answers[n].intersection(region)) / max(1, len(items.answers[n]))
-                best[doc, n] = max(best.get((doc, n), (0.0, 0.0)), (share, answer))
+                if share >= verbatim or share >= in_order and answer >= answered:
+                    best[doc, n] = max(best.get((doc, n), (0.0, 0.0)), (share, answer))
             docs = batch.column("doc_id").to_pylist()
-            rows = [(docs[d], items.names[n], *x) for (d, n), x in best.items() if x[0] >= verbatim or x[0] >= in_order and x[1] >= answered]
+            rows = [(docs[d], items.names[n], *x) for (d, n), x in best.items()]
             columns = list(zip(*rows)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "item_id", "share_in_order", "answer_share"])
@@ -232,19 +173,16 @@ RESULT = "doc_id long, item_id long, share_in_order double, answer_share double"
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, dimensions: int = 32, alike: float = 0.5, in_order: float = 0.6, answered: float = 0.5,
-    verbatim: float = 0.85, block: int = 5_000, seed: int = 5,
+    docs: DataFrame, benchmark: DataFrame, in_order: float = 0.6, answered: float = 0.5, verbatim: float = 0.85, block: int = 5_000
 ) -> DataFrame:
     """``doc_id, item_id, share_in_order, answer_share`` for each item of
     ``benchmark(item_id, text)`` that a row of ``docs(doc_id, text)`` holds.
 
-    Passages are compared in a latent space, learnt by a randomised singular
-    value decomposition of the TF-IDF passages of all documents. Windows with a
-    cosine of ``alike`` or more to an item's passage are candidates.
     An item is held where ``in_order`` of its telling words follow in order
-    near the window (their longest common subsequence) together with
-    ``answered`` of the words of its answer, which is its last sentence. With
-    ``verbatim`` of them in order, the answer need not be there.
+    (their longest common subsequence) together with ``answered`` of the words
+    of its answer, which is its last sentence. With ``verbatim`` of them in
+    order, the answer need not be there. Every copy that is at most ``STEP``
+    words longer than its item is found; longer ones may be.
 
     Benchmarks are taken in blocks of ``block`` items, so that what is sent to
     the tasks is bounded; each block reads the documents anew.
@@ -263,8 +201,8 @@ def find_benchmark_passages(
         if part:
             items = Benchmark(part)
             numbered = stage(spark, _number_words(texts, items), "benchmark-words")
-            basis = _learn_space(numbered, items, dimensions, seed)
-            result = result.unionByName(_search(numbered, items, basis, alike, in_order, answered, verbatim))
+            items.index(_count_words(numbered, len(items.vocabulary)), in_order)
+            result = result.unionByName(_search(numbered, items, in_order, answered, verbatim))
     return result
 
 

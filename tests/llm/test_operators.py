@@ -18,8 +18,8 @@ VOCABULARY = ["".join(random.choice(list("abdeiklmnorstu"), 6)) for _ in range(4
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def prose(words: int) -> str:
-    return " ".join(random.choice(VOCABULARY, words))
+def prose(words: int, vocabulary: list[str] = VOCABULARY) -> str:
+    return " ".join(random.choice(vocabulary, words))
 
 
 BASE = prose(120)
@@ -177,6 +177,20 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert {(row.doc_id, row.item_id) for row in got} == {(0, 0), (1, 1)}
 
 
+def test_short_benchmark_items_are_found_in_texts_on_other_subjects(spark):
+    subjects = VOCABULARY[:200], VOCABULARY[200:]
+    items = [prose(16, subjects[n % 2]) for n in range(5000)]
+    copies = [item if n % 3 else " ".join(w for k, w in enumerate(item.split()) if k % 5 != 2) for n, item in enumerate(items[:60])]
+    texts = [f"{prose(90, subjects[1 - n % 2])} {copy} {prose(90, subjects[1 - n % 2])}" for n, copy in enumerate(copies)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.find_benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    held = {  # by comparing every item with every document
+        (d, n) for d, words in enumerate(map(str.split, texts)) for n, item in enumerate(map(str.split, items))
+        if decontaminate.common_subsequence(item, words[80:120]) >= 0.6 * len(item)
+    }
+    assert {(row.doc_id, row.item_id) for row in got} == held >= {(n, n) for n in range(60)}
+
+
 def test_likelihood_counts_and_base_score(docs):
     split = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     got = by_id(language_model.score_documents(split, vocabulary("piece_bpe_32k.model"), rounds=1, frequent=50))
