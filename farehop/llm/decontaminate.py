@@ -157,7 +157,7 @@ def _search(numbered: DataFrame, items: Benchmark, in_order: float, answered: fl
                 if sum(map(present.__contains__, items.sequences[n])) < in_order * len(items.sequences[n]):
                     continue
                 share = common_subsequence(items.sequences[n], region) / len(items.sequences[n])
-                answer = len(items.answers[n].intersection(region)) / max(1, len(items.answers[n]))
+                answer = len(items.answers[n].intersection(region)) / len(items.answers[n]) if items.answers[n] else 1.0
                 if share >= verbatim or share >= in_order and answer >= answered:
                     best[doc, n] = max(best.get((doc, n), (0.0, 0.0)), (share, answer))
             docs = batch.column("doc_id").to_pylist()
@@ -181,7 +181,8 @@ def find_benchmark_passages(
     An item is held where ``in_order`` of its telling words follow in order
     (their longest common subsequence) together with ``answered`` of the words
     of its answer, which is its last sentence. With ``verbatim`` of them in
-    order, the answer need not be there. Every copy that is at most ``STEP``
+    order, the answer need not be there; an answer without telling words counts
+    as there. Every copy that is at most ``STEP``
     words longer than its item is found; longer ones may be.
 
     Benchmarks are taken in blocks of ``block`` items, so that what is sent to

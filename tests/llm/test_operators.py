@@ -191,6 +191,14 @@ def test_short_benchmark_items_are_found_in_texts_on_other_subjects(spark):
     assert {(row.doc_id, row.item_id) for row in got} == held >= {(n, n) for n in range(60)}
 
 
+def test_benchmark_items_with_a_common_answer_are_found_reworded(spark):
+    items = [f"{prose(30)}. Yes." for _ in range(8)]
+    reworded = [" ".join(w for n, w in enumerate(item.split()) if n % 4) for item in items]
+    docs = spark.createDataFrame([(n, f"{prose(40)} {text} {prose(40)}") for n, text in enumerate(reworded)], "doc_id long, text string")
+    got = decontaminate.find_benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in got} == {(n, n) for n in range(8)}
+
+
 def test_likelihood_counts_and_base_score(docs):
     split = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     got = by_id(language_model.score_documents(split, vocabulary("piece_bpe_32k.model"), rounds=1, frequent=50))
