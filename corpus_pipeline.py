@@ -10,7 +10,7 @@ from farehop.llm import decontaminate, hash_tree, mixing, near_dups, quality, qu
 from farehop.sources.storage import stage
 from farehop.sources.tables import read_table
 
-# Part of the tokens left after cleaning that the training mix takes.
+# Size of the training mix, as a part of the tokens left after cleaning.
 MIX_SHARE = 0.8
 
 
@@ -30,7 +30,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixing_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the part of each source that the mix calls for, once."""
+    """Takes of each source what the mix calls for; scarce ones are repeated."""
     return mixing.keep_mix(docs, queries.mix_tree(), queries.mix_levels(), share=MIX_SHARE)
 
 

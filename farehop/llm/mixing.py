@@ -1,5 +1,6 @@
 """Drawing a training mix with given weights from a tree of sources."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from farehop.sources.storage import stage
 
+log = logging.getLogger(__name__)
+
 REST = "*"  # a child of this name takes the values that its siblings don't name
 
 
@@ -114,8 +117,21 @@ def draw_mix(
     return repeated.unionByName(used).withColumn("position_key", order(F.col("epoch")))
 
 
-def keep_mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, seed: int = 11) -> DataFrame:
-    """The rows of ``docs`` that a mix without repeats takes, with all their
-    columns."""
-    used = draw_mix(docs, tree, levels, share, max_epochs=1, seed=seed).select(F.col("doc_id").alias("_used")).distinct()
-    return docs.join(used, docs["doc_id"] == F.col("_used"), "left_semi")
+def weights_reached(tree: Node, tokens: dict[str, float]) -> dict[str, tuple[float, float]]:
+    """Wanted and reached share of a mix for each child of the tree's root,
+    given the tokens used of each leaf."""
+    weights, total = sum(child.weight for child in tree.children.values()), sum(tokens.values())
+    used = {name: sum(n for leaf, n in tokens.items() if leaf.split("/")[1] == name) for name in tree.children}
+    return {name: (child.weight / weights, used[name] / total if total else 0.0) for name, child in tree.children.items()}
+
+
+def keep_mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, max_epochs: int = 4, seed: int = 11) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as the mix
+    uses it. The shares wanted and reached are logged."""
+    uses = stage(docs.sparkSession, draw_mix(docs, tree, levels, share, max_epochs, seed), "mix")
+    tokens = {row.leaf: row.tokens for row in uses.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
+    for name, (wanted, reached) in weights_reached(tree, tokens).items():
+        log.info("mix: %s wanted %.3f, reached %.3f", name, wanted, reached)
+    uses = uses.select(F.col("doc_id").alias("_used"), F.col("leaf").alias("_of"), "epoch").distinct().drop("epoch")
+    rows = docs.withColumn("_leaf", _leaf(tree, levels))
+    return rows.join(uses, (F.col("doc_id") == F.col("_used")) & (F.col("_leaf") == F.col("_of"))).drop("_leaf", "_used", "_of")

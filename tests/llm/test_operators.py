@@ -155,6 +155,15 @@ def test_mix_keeps_to_its_budgets(docs):
     assert sum(row.tokens for row in rows) <= total
 
 
+def test_scarce_sources_are_repeated_up_to_their_weight(spark):
+    docs = spark.createDataFrame([(n, prose(10), "few" if n < 10 else "many") for n in range(100)], "doc_id long, text string, source string")
+    tree = mixing.Node(1, {"few": mixing.Node(3), "many": mixing.Node(7)})
+    mix = mixing.keep_mix(docs, tree, [F.col("source")], share=0.8)
+    assert mix.columns == docs.columns
+    assert Counter(row.source for row in mix.collect()) == {"few": 24, "many": 56}
+    assert mixing.weights_reached(tree, {"/few": 240, "/many": 560}) == {"few": (0.3, 0.3), "many": (0.7, 0.7)}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/1", "https://example.org/en/12?x", "http://org", "http://x.com/fr/#a", "http://notexample.org/es/", "ftp://x.net/a"]
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow")], "host string, path string, verdict string")
