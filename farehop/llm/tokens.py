@@ -115,7 +115,7 @@ class PieceEncoder:
         if self.drops_space:
             if any(c in text for c in "\x1c\x1d\x1e\x1f"):
                 return [text]
-            if self.lowers:
+            if self.lowers and "<|" not in text:  # special tokens count in their own case only
                 try:
                     text.encode("latin-1")
                 except UnicodeEncodeError:

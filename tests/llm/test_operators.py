@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farehop.llm import decontaminate, hash_tree, language_model, line_dedup, mixing, near_dups, packed_ids, quality, token_counts, url_rules
+from farehop.llm.tokens import PieceEncoder
 
 random = np.random.default_rng(3)
 VOCABULARY = ["".join(random.choice(list("abdeiklmnorstu"), 6)) for _ in range(400)]
@@ -63,6 +64,14 @@ def test_packed_words_round_trip():
             assert (packed_ids.unpack(packed_ids.pack(values), n) == values).all()
 
 
+def test_special_tokens_count_in_their_own_case_only():
+    definition = open(vocabulary("word_bpe_49k.json")).read()
+    texts = ["One <|ENDOFTEXT|> Two", "One <|endoftext|> Two", "<|EndOfText|>"]
+    ids, sizes = PieceEncoder(definition).encode(texts)
+    wanted = [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == wanted
+
+
 def test_written_ids_are_read_back(spark, docs, scratch):
     path = f"{scratch}/ids"
     packed_ids.write_ids(docs, vocabulary("word_bpe_49k.json"), path, end_id=1, block_ids=500)
