@@ -15,7 +15,6 @@ from farehop.session import run_id
 from farehop.sources.storage import stage
 
 END = b""  # the token after a text's last word
-LONGEST_PIECE = 12
 
 
 def load_pieces(vocabulary_file: str) -> tuple[list[str], np.ndarray]:
@@ -29,7 +28,7 @@ def load_pieces(vocabulary_file: str) -> tuple[list[str], np.ndarray]:
     numbers = [
         n for n in range(model.get_piece_size())
         if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n) or model.is_unused(n))
-        and len(piece := model.id_to_piece(n)) <= LONGEST_PIECE and not any("A" <= c <= "Z" for c in piece) and WORD_START not in piece[1:]
+        and WORD_START not in (piece := model.id_to_piece(n))[1:] and not any("A" <= c <= "Z" for c in piece)
     ]
     scores = np.array([model.get_score(n) for n in numbers])
     if np.all(scores == np.round(scores)):

@@ -217,6 +217,12 @@ def test_benchmark_items_with_a_common_answer_are_found_reworded(spark):
     assert {(row.doc_id, row.item_id) for row in got} == {(n, n) for n in range(8)}
 
 
+def test_long_pieces_take_part_in_spelling():
+    pieces, scores = language_model.load_pieces(vocabulary("piece_bpe_32k.model"))
+    word = language_model.WORD_START + "international"
+    assert language_model.Lattice(pieces, scores).log_probabilities([word])[0] >= scores[pieces.index(word)]
+
+
 def test_likelihood_counts_and_base_score(docs):
     split = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     got = by_id(language_model.score_documents(split, vocabulary("piece_bpe_32k.model"), rounds=1, frequent=50))
