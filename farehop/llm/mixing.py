@@ -108,7 +108,7 @@ def draw_mix(
     sums = rows.groupBy("leaf", "rest", "_bucket").agg(F.sum("tokens").alias("n"))
     sums = sums.withColumn("before", F.sum("n").over(Window.partitionBy("leaf").orderBy("_bucket")) - F.col("n"))
     edges = sums.filter("before <= rest and before + n > rest").groupBy("leaf").agg(F.min("_bucket").alias("edge"), F.min_by("before", "_bucket").alias("before"))
-    rows = rows.join(edges, "leaf", "left")
+    rows = rows.join(F.broadcast(edges), "leaf", "left")  # one row for each leaf of the tree
     within = rows.filter("rest > 0 and (edge is null or _bucket < edge)").select("doc_id", "leaf", "tokens", "whole", F.lit(True).alias("more"))
     last = rows.filter("rest > 0 and _bucket = edge").withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("_at", "doc_id")))
     last = last.select("doc_id", "leaf", "tokens", "whole", (F.col("upto") <= F.col("rest")).alias("more"))

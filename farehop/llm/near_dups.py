@@ -7,30 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehop.llm.components import connected_components
-from farehop.llm.words import SHINGLE_WORDS, MinHasher, jaccard_at_least, shingle_set
+from farehop.llm.listed import keep_listed
+from farehop.llm.words import SHINGLE_WORDS, MinHasher, band_buckets, jaccard_at_least, shingle_set
 from farehop.sources.storage import stage
 
 BAND_ROWS = 4
 
 
 def _sketch(docs: DataFrame, size: int, hashes: int) -> DataFrame:
-    """Set size, digest of the shingle set and MinHash signature per row."""
+    """Set size, digest of the shingle set, band buckets and the low byte of
+    each MinHash minimum per row."""
 
     def run(batches):
         hasher = MinHasher(hashes)
         for batch in batches:
-            counts, keys, signatures = [], [], []
+            counts, keys, buckets, lows = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, size)
                 counts.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles) if len(shingles) else None)
-                signatures.append(hasher.signature(shingles).tobytes() if len(shingles) else None)
+                minima = hasher.signature(shingles) if len(shingles) else None
+                buckets.append(None if minima is None else band_buckets(minima, BAND_ROWS))
+                lows.append(None if minima is None else minima.astype(np.uint8).tobytes())
             yield pa.record_batch(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(lows, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "buckets", "lows"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, buckets array<long>, lows binary")
 
 
 def _shingles(docs: DataFrame, size: int) -> DataFrame:
@@ -42,14 +46,13 @@ def _shingles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc long, shingles binary")
 
 
-def _stars(classes: DataFrame, hashes: int) -> DataFrame:
+def _stars(classes: DataFrame) -> DataFrame:
     """``hub, doc``: every document of a shared band bucket beside the
     bucket's least document. Two documents of one bucket share a hub."""
-    bytes_per_band = 4 * BAND_ROWS
-    keys = [F.xxhash64(F.lit(k), F.substring("signature", k * bytes_per_band + 1, bytes_per_band)) for k in range(hashes // BAND_ROWS)]
-    bands = classes.select("doc", F.explode(F.array(*keys)).alias("bucket"))
+    bands = classes.select("doc", F.explode("buckets").alias("bucket"))
     hubs = bands.groupBy("bucket").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return bands.join(hubs, "bucket").filter("doc <> hub").select("hub", "doc").distinct()
+    hubs = stage(classes.sparkSession, hubs, "hubs")
+    return keep_listed(bands, "bucket", hubs).join(hubs, "bucket").filter("doc <> hub").select("hub", "doc").distinct()
 
 
 def _compare(pairs: DataFrame, table: DataFrame, column: str, accept) -> DataFrame:
@@ -126,8 +129,8 @@ def near_duplicates(
 
     1. Documents with equal sets form a class, represented by its least id.
     2. Bands of four universal-hash minima deal representatives into buckets.
-       Each is compared with its bucket's least member: first the whole
-       signatures, with room for five standard errors, then the full sets.
+       Each is compared with its bucket's least member: first one byte of each
+       minimum, with room for five standard errors, then the full sets.
     3. Where a hub's group still lies in several components, the rest is
        searched exhaustively in blocks, so no link within a bucket is lost.
     4. Links become components by large-star and small-star steps.
@@ -147,21 +150,24 @@ def near_duplicates(
     classes = stage(
         spark,
         sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("doc"), F.first("buckets").alias("buckets"), F.first("lows").alias("lows")),
         "classes",
     )
-    stars = stage(spark, _stars(classes, hashes), "stars")
+    stars = stage(spark, _stars(classes), "stars")
 
     share = percent / 100
     enough = int(hashes * share - 5 * (hashes * share * (1 - share)) ** 0.5)
-    alike = lambda a, b: np.count_nonzero(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) >= enough
-    plausible = stage(spark, _compare(stars, classes, "signature", alike), "plausible")
+    alike = lambda a, b: np.count_nonzero(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) >= enough
+    named = stars.select(F.explode(F.array("hub", "doc")).alias("doc"))
+    plausible = stage(spark, _compare(stars, keep_listed(classes.select("doc", "lows"), "doc", named), "lows", alike), "plausible")
 
     crowded = stars.groupBy("hub").count().filter("count > 1").select("hub")
     groups = stars.join(crowded, "hub", "left_semi")
     groups = groups.unionByName(crowded.select("hub", F.col("hub").alias("doc")))
     wanted = plausible.select("doc").union(plausible.select("hub")).union(groups.select("doc")).distinct()
-    sets = stage(spark, _shingles(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi"), size), "sets")
+    wanted = stage(spark, wanted, "wanted")
+    listed = keep_listed(texts.withColumnRenamed("doc_id", "doc"), "doc", wanted)
+    sets = stage(spark, _shingles(listed.join(wanted, "doc", "left_semi"), size), "sets")
 
     linked = lambda a, b: jaccard_at_least(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
     links = stage(spark, _compare(plausible, sets, "shingles", linked).toDF("a", "b"), "confirmed")

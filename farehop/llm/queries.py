@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehop.llm import decontaminate, hash_tree, language_model, line_dedup, mixing, near_dups, packed_ids, quality, token_counts, url_rules
+from farehop.llm import (
+    collocations, decontaminate, hash_tree, language_model, line_dedup, mixing, near_dups, packed_ids, piece_merges, quality, token_counts, url_rules,
+)
 from farehop.session import checkpoint_root, run_id
 from farehop.sources.storage import output_path
 from farehop.sources.tables import read_table
@@ -110,3 +112,18 @@ def repeated_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or reworded."""
     return decontaminate.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text decoded from
+    them."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = piece_merges.encode_documents(read_table(spark, data_dir, "documents"), model)
+    return piece_merges.decode_documents(encoded, model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together most exclusively."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -14,7 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # A run of Latin letters followed by marks: the tokenizers split between them.
-_MARKED = re.compile(r"(\s*[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#$%&|]+)")
+# Not so after İ, as lower-casing it leaves a dot that joins the marks.
+_MARKED = re.compile(r"(\s*[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*#$%&|]+)")
 # ASCII white space with the run of other characters after it.
 _SPACED = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # Characters that count as white space for Python or the tokenizers only, or

@@ -68,6 +68,16 @@ class MinHasher:
         return best
 
 
+def band_buckets(minima: np.ndarray, rows: int) -> np.ndarray:
+    """A 64-bit bucket for each band of ``rows`` minima."""
+    bands = minima.reshape(-1, rows).astype(np.uint64)
+    mixed = np.arange(1, len(bands) + 1, dtype=np.uint64) * _STEP
+    for k in range(rows):
+        mixed = (mixed ^ bands[:, k]) * _STEP
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64)
+
+
 def jaccard_at_least(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     """Whether 100 * intersection >= percent * union of two sorted distinct sets."""
     common = len(np.intersect1d(left, right, assume_unique=True))

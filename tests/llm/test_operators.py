@@ -1,17 +1,22 @@
 """Each operator against a plain version of its rule, on small made-up texts
 with nulls, empty and long texts, ties, repeated rows and further columns."""
 
+import hashlib
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farehop.llm import decontaminate, hash_tree, language_model, line_dedup, mixing, near_dups, packed_ids, quality, token_counts, url_rules
+from farehop.llm import (
+    collocations, decontaminate, hash_tree, language_model, line_dedup, mixing, near_dups, packed_ids, piece_merges, prefix_trie, quality,
+    token_counts, url_rules,
+)
 from farehop.llm.tokens import PieceEncoder
 
 random = np.random.default_rng(3)
@@ -72,6 +77,17 @@ def test_special_tokens_count_in_their_own_case_only():
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == wanted
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_unusual_letters_and_marks_match_the_library(name):
+    definition = open(vocabulary(name)).read()
+    parts = ["ALİ", "İ", "ı", "ǅ", "ß", "ŉ", "é", "e\u0301", "the", "It's", " ", "  ", "\n", ",", "...", "!?", "#", "9", "日本", "\xa0", "😀", "<|endoftext|>"]
+    texts = ["".join(random.choice(parts, random.integers(1, 12))) for _ in range(20_000)]
+    ids, sizes = PieceEncoder(definition).encode(texts)
+    wanted = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    got = np.split(ids, np.cumsum(sizes)[:-1])
+    assert [text for text, a, b in zip(texts, got, wanted) if a.tolist() != b.ids] == []
+
+
 def test_written_ids_are_read_back(spark, docs, scratch):
     path = f"{scratch}/ids"
     packed_ids.write_ids(docs, vocabulary("word_bpe_49k.json"), path, end_id=1, block_ids=500)
@@ -241,3 +257,81 @@ def test_empty_tables_give_no_rows(spark, docs, scratch):
     assert near_dups.near_duplicates(empty).count() == line_dedup.drop_repeated_lines(empty).count() == 0
     assert quality.judge_quality(empty).count() == hash_tree.shard_documents(empty, hash_tree.even_tree()).count() == 0
     assert mixing.draw_mix(empty, mixing.Node(1, {mixing.REST: mixing.Node(1)}), [F.col("source")]).count() == 0
+
+
+def test_merged_pieces_match_the_library():
+    model = vocabulary("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    table = piece_merges.MergeTable(open(model, "rb").read(), limit=500)
+    pieces = [piece.replace(piece_merges.SPACE, " ") for piece in table.pieces[259:]]
+    odd = ["  ", "▁", "\n", "\r", "\0", "\t", "İ", "😀", "e\u0301", "日本", "<s>", "<0x0A>", "---", "aaaa"]
+    texts = [*(text or "" for text in TEXTS), *("".join(random.choice(pieces if n % 2 else odd, 9)) for n in range(4000)), "ab" * 40_000, " " * 50_000]
+    for text in texts:
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        assert table.encode(text).tolist() == ids
+        assert table.decode(ids) == library.decode(ids)
+    for _ in range(2000):  # bytes that form no character
+        ids = random.integers(0, 300, 8).tolist()
+        assert table.decode(ids) == library.decode(ids)
+
+
+def test_documents_are_encoded_and_decoded(docs):
+    model = vocabulary("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    got = by_id(piece_merges.decode_documents(piece_merges.encode_documents(docs, model), model))
+    for n, text in enumerate(TEXTS):
+        ids = library.encode(text or "", add_bos=True, add_eos=True)
+        assert (got[n].n_tokens, np.frombuffer(got[n].ids, "<u4").tolist(), got[n].text) == (len(ids), ids, library.decode(ids))
+
+
+def test_collocations_match_counts_of_all_phrases(spark):
+    few = VOCABULARY[:12]
+    texts = [None, "", " .;\n", *(re.sub(" ", lambda _: str(random.choice([" ", " ", " ", "\t", ", ", "\n"])), prose(150, few)) for _ in range(30)), "One Two THREE four five " * 40, "la " * 90]
+    rows = [(text, [None, "und", "en"][n % 3]) for n, text in enumerate(texts)]
+    counts, words = defaultdict(Counter), Counter()
+    for text, language in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").lower()):
+            run = re.findall(r"[^ \t]+", piece)
+            words[language or "und"] += len(run)
+            counts[language or "und"].update(tuple(run[i : i + k]) for k in range(1, 5) for i in range(len(run) - k + 1))
+    wanted = []
+    for language, f in counts.items():
+        frequent = {p for p, a in f.items() if a >= 5 and len(p) > 1}
+        covered = {q[i : i + k] for q in frequent for k in range(2, len(q)) for i in range(len(q) - k + 1) if 100 * f[q] >= 80 * f[q[i : i + k]]}
+        best = []
+        for p in frequent - covered:
+            score, k = min((2_000_000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+            best.append((-score, -f[p], " ".join(p), f[p[:k]], f[p[k:]]))
+        wanted += [(language, n, p, -a, l, r, words[language], -score) for n, (score, a, p, l, r) in enumerate(sorted(best)[:40], 1)]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "text string, lang string, phrase string").repartition(5)
+    assert sorted(map(tuple, collocations.collocations(docs, least=5, top=40).collect())) == sorted(wanted)
+    assert collocations.collocations(docs.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("together", [1000, 2])
+def test_prefix_trie_matches_all_beginnings(spark, together):
+    # Made-up turns: shared beginnings, equal conversations, one very deep.
+    deep = [("user", f"turn {n % 3}") for n in range(60)]
+    turns = {n: [("user", "hi"), ("bot", f"say {n % 2}"), (None, None)][: n % 4] for n in range(40)} | {50: deep, 51: deep[:55], 52: deep[:54] + [("bot", "x")]}
+    rows = [(c, t if t else None, *turn, "clash") for c, all_turns in turns.items() for t, turn in enumerate(all_turns)]
+    stored = prefix_trie.gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth string").repartition(4))
+    turnless = spark.createDataFrame([(n, None) for n in range(0, 40, 4)] + [(None, None)], stored.schema)
+    members = defaultdict(list)
+    ordered = {c: tuple((a or "", b or "") for a, b in all_turns) for c, all_turns in sorted(turns.items())}
+    for c, all_turns in ordered.items():
+        for depth in range(len(all_turns) + 1):
+            members[all_turns[:depth]].append(c)
+    children, leaves, saved, wanted = Counter(), Counter(), Counter(), []
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = leaves[node] or 1
+        saved[node] += (len(members[node]) - 1) * (len(node[-1][1]) if node else 0)
+        ends = ",".join(str(c) for c in members[node] if len(ordered[c]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        wanted.append((members[node][0], len(node), parent, len(members[node]), children[node], leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()))
+        if node:
+            children[node[:-1]] += 1
+            leaves[node[:-1]] += leaves[node]
+            saved[node[:-1]] += saved[node]
+    got = prefix_trie.prefix_trie(stored.unionByName(turnless), together).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(wanted, key=str)
+    assert prefix_trie.prefix_trie(stored.filter("false")).count() == 0
