@@ -315,7 +315,7 @@ def test_prefix_trie_matches_all_beginnings(spark, together):
     turns = {n: [("user", "hi"), ("bot", f"say {n % 2}"), (None, None)][: n % 4] for n in range(40)} | {50: deep, 51: deep[:55], 52: deep[:54] + [("bot", "x")]}
     rows = [(c, t if t else None, *turn, "clash") for c, all_turns in turns.items() for t, turn in enumerate(all_turns)]
     stored = prefix_trie.gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth string").repartition(4))
-    turnless = spark.createDataFrame([(n, None) for n in range(0, 40, 4)] + [(None, None)], stored.schema)
+    turnless = spark.createDataFrame([(n, None) for n in range(0, 40, 4)] + [(None, None)], "conv_id long, turns array<struct<role:string,text:string>>")
     members = defaultdict(list)
     ordered = {c: tuple((a or "", b or "") for a, b in all_turns) for c, all_turns in sorted(turns.items())}
     for c, all_turns in ordered.items():
