@@ -31,7 +31,7 @@ class MergeTable(dict):
     """Ids of the stretches of text met so far. A new one is encoded in time
     linear in its length."""
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 120_000):
         proto = model_format.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         if proto.trainer_spec.model_type != proto.trainer_spec.BPE or not proto.trainer_spec.byte_fallback:
