@@ -9,7 +9,8 @@ row exactly if each two neighbours, merged on their own, stay those two.
 
 import codecs
 import re
-from itertools import chain, groupby
+import string
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -22,16 +23,30 @@ from farehop.llm.tokens import text_slices
 
 SPACE = "▁"
 _CONTROL, _BYTE = 3, 6
-_SPACED = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
+_MARKS = set(string.punctuation + "\n\t")
 
 codecs.register_error("one-mark-a-byte", lambda e: ("�", e.start + 1))
 
 
+def _stretches(joined: set[tuple[str, str]]) -> re.Pattern:
+    """Cuts a text where no piece joins two characters: before spaces, and
+    between a letter and marks, as far as the vocabulary allows."""
+    if any(b == SPACE != a for a, b in joined):
+        return re.compile(".+", re.S)
+    marks = _MARKS - {b for a, b in joined if b in _MARKS and _LETTER.fullmatch(a)}
+    marks, space = re.escape("".join(sorted(marks))), f"[ {SPACE}]"
+    other = f"[^ {SPACE}{marks}]"
+    if not marks:
+        return re.compile(f"{space}*{other}+|{space}+")
+    return re.compile(f"{space}*[{marks}]*{other}+(?:(?<!{_LETTER.pattern})[{marks}]+{other}*)*|{space}*[{marks}]+|{space}+")
+
+
 class MergeTable(dict):
-    """Ids of the stretches of text met so far. A new one is encoded in time
-    linear in its length."""
+    """Ids, as little-endian bytes, of the stretches of text met so far. A new
+    one is encoded in time linear in its length."""
 
-    def __init__(self, model: bytes, limit: int = 120_000):
+    def __init__(self, model: bytes, limit: int = 200_000):
         proto = model_format.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         if proto.trainer_spec.model_type != proto.trainer_spec.BPE or not proto.trainer_spec.byte_fallback:
@@ -41,8 +56,9 @@ class MergeTable(dict):
         kinds = {piece.type for piece in proto.pieces}
         if not kinds <= {1, 2, _CONTROL, _BYTE}:
             raise ValueError("user-defined and unused pieces are not supported")
-        self.limit, self.prefix = limit, SPACE if rules.add_dummy_prefix else ""
-        self.begin, self.end = proto.trainer_spec.bos_id, proto.trainer_spec.eos_id
+        self.older: dict[str, bytes] = {}
+        self.limit, self.prefix = limit, " " if rules.add_dummy_prefix else ""
+        self.begin, self.end = (n.to_bytes(4, "little") for n in (proto.trainer_spec.bos_id, proto.trainer_spec.eos_id))
         self.pieces = [piece.piece for piece in proto.pieces]
         self.scores = {piece.piece: piece.score for piece in proto.pieces if piece.type == 1}
         self.ids = {piece: n for n, piece in enumerate(self.pieces) if piece in self.scores}
@@ -57,11 +73,7 @@ class MergeTable(dict):
         for piece in self.scores:
             self.automaton.add_word(piece, (len(piece), piece))
         self.automaton.make_automaton()
-        # Texts can be cut between two characters that no piece joins.
-        self.joined = {pair for piece in self.scores for pair in zip(piece, piece[1:])}
-        spaced = any(b == SPACE != a for a, b in self.joined)
-        self.stretches = re.compile(".+", re.S) if spaced else _SPACED
-        self.parts: dict[str, list[int]] = {}
+        self.stretches = _stretches({pair for piece in self.scores for pair in zip(piece, piece[1:])})
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple | None] = {}
 
@@ -127,35 +139,26 @@ class MergeTable(dict):
             at -= len(last[at])
         return found[::-1]
 
-    def _part(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
+    def __missing__(self, stretch: str) -> bytes:
+        found = self.older.get(stretch)
+        if found is None:
             ids = []
-            for token in self.tokens(part):
+            for token in self.tokens(stretch.replace(" ", SPACE)):
                 known = self.ids.get(token)
                 ids += [known] if known is not None else [self.bytes[b] for b in token.encode()]
-            if len(part) <= 64:
-                if len(self.parts) >= self.limit:
-                    self.parts.clear()
-                self.parts[part] = ids
-        return ids
-
-    def __missing__(self, stretch: str) -> list[int]:
-        """Ids of a stretch, cut where no piece joins two characters."""
-        ids, start = [], 0
-        for at, pair in enumerate(zip(stretch, stretch[1:]), 1):
-            if pair not in self.joined:
-                ids += self._part(stretch[start:at])
-                start = at
-        ids += self._part(stretch[start:])
-        if len(self) < self.limit and len(stretch) <= 64:
-            self[stretch] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of a text, with the begin and end ids."""
-        stretches = self.stretches.findall(self.prefix + text.replace(" ", SPACE)) if text else []
-        return np.fromiter(chain([self.begin], chain.from_iterable(map(self.__getitem__, stretches)), [self.end]), "<u4")
+            found = np.array(ids, "<u4").tobytes()
+        if len(stretch) <= 64:
+            if len(self) >= self.limit:  # those in use come back from the older half
+                self.older = dict(self)
+                self.clear()
+            self[stretch] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """All ids of a text, with the begin and end ids, as little-endian
+        unsigned 32-bit integers."""
+        stretches = self.stretches.findall(self.prefix + text) if text else []
+        return b"".join([self.begin, *map(self.__getitem__, stretches), self.end])
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for. Bytes that form no character each
@@ -202,7 +205,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             for texts in text_slices(batch.column(1)):
                 ids = [table.encode(text) for text in texts]
                 yield pa.record_batch(
-                    [batch.column(0).slice(done, len(ids)), pa.array(map(len, ids), pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
+                    [batch.column(0).slice(done, len(ids)), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "ids"],
                 )
                 done += len(ids)

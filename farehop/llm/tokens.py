@@ -161,11 +161,12 @@ def encoder(definition: str) -> PieceEncoder:
 def text_slices(batch_column, characters: int = 4_000_000):
     """Lists of a column's texts, null as empty, of bounded total length."""
     part, size = [], 0
-    for text in batch_column.to_pylist():
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= characters:
-            yield part
-            part, size = [], 0
+    for start in range(0, len(batch_column), 200):
+        for text in batch_column.slice(start, 200).to_pylist():
+            part.append(text or "")
+            size += len(part[-1])
+            if size >= characters:
+                yield part
+                part, size = [], 0
     if part:
         yield part

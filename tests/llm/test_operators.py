@@ -268,7 +268,7 @@ def test_merged_pieces_match_the_library():
     texts = [*(text or "" for text in TEXTS), *("".join(random.choice(pieces if n % 2 else odd, 9)) for n in range(4000)), "ab" * 40_000, " " * 50_000]
     for text in texts:
         ids = library.encode(text, add_bos=True, add_eos=True)
-        assert table.encode(text).tolist() == ids
+        assert np.frombuffer(table.encode(text), "<u4").tolist() == ids
         assert table.decode(ids) == library.decode(ids)
     for _ in range(2000):  # bytes that form no character
         ids = random.integers(0, 300, 8).tolist()
