@@ -12,14 +12,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehop.llm.words import WordHashes
 from farehop.sources.storage import stage
 
 LONGEST = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = b",;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(_BREAKS + bytes(range(65, 91)), b"." * len(_BREAKS) + bytes(range(97, 123)))
-_HASHES = WordHashes()
 
 
 def _marks(words: np.ndarray, size: int, language: int, bits: int) -> np.ndarray:
@@ -43,7 +41,7 @@ def _count_runs(texts: list[str], language: str, size: int, bits: int, frequent:
     at = np.ones(runs, bool)
     for k in range(size):
         at &= ids[k : k + runs] > 0
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))[ids]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[ids]
     seed = xxhash.xxh3_64_intdigest(language)
     if frequent is not None:
         known = _marks(hashes, size - 1, seed, bits)
@@ -58,7 +56,7 @@ def _count_runs(texts: list[str], language: str, size: int, bits: int, frequent:
     return phrases, _marks(hashes, size, seed, bits)[first], counts if len(at) else first, int((ids > 0).sum())
 
 
-def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int = 8_000_000) -> DataFrame:
+def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int = 2_000_000) -> DataFrame:
     """Counts of phrases within parts of ``texts(lang, text)``. For single
     words, the empty phrase has the number of all words."""
 
