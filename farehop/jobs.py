@@ -450,15 +450,15 @@ def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed leg log, written partitioned by departure date and direction,
     with unparsable rows written to the quarantine; returns the typed rows
-    read back from the written table."""
-    typed, quarantine = split_leg_log(conform_leg_log(_raw_log(spark, data_dir)))
-    stamp = run_id()
-    typed_path = f"{storage.output_path(spark, 'leg_log_typed', data_dir)}/run={stamp}"
-    (typed.withColumn("departure_date", F.to_date("departureTime"))
-     .hint("rebalance", "departure_date", "direction")
-     .write.partitionBy("departure_date", "direction").parquet(typed_path))
-    publish.write_report(quarantine, f"{storage.output_path(spark, 'leg_log_quarantine', data_dir)}/run={stamp}")
-    return spark.read.parquet(typed_path).select(*LOADED_COLUMNS)
+    read back from the written table, with every column of the log.
+
+    The rows written to each side are counted on the way. If they don't add up
+    to the rows read, the load fails."""
+    return publish.load_log(
+        spark, conform_leg_log(_raw_log(spark, data_dir)),
+        f"{storage.output_path(spark, 'leg_log_typed', data_dir)}/run={run_id()}",
+        f"{storage.output_path(spark, 'leg_log_quarantine', data_dir)}/run={run_id()}",
+    )
 
 
 def leg_log_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ than about ``pairs_per_task`` pairs. Cold destinations use one bucket and are
 not replicated.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 from farehop.config import LOWCOST_CARRIERS, OUTBOUND_PAIR_HOURS, RETURN_PAIR_HOURS
 from farehop.functions import fare_int, flight_id, lat_lon_label, lowcost_flag, time_of_day
 from farehop.operators.legs import LEG_ATTRIBUTES, ROW_ID, ensure_columns, latest_legs, row_tag, typed_legs
+from farehop.sources.storage import stage
 
 # Per-side columns of an itinerary, in output order (without prefix).
 SIDE_COLUMNS = [
@@ -169,6 +171,18 @@ def _pairs_after_arrival(o: DataFrame, i: DataFrame, keys: Sequence[str]) -> tup
     )
 
 
+def _pair_tasks(per_key: DataFrame, pairs_per_task: int) -> int:
+    """Partitions for making the pairs of all keys.
+
+    Adaptive execution would judge the salt buckets by their small input and
+    merge them, so the number is stated. It follows from the pairs to be made,
+    with room for buckets that hash to the same partition, and is at least the
+    session's number of shuffle partitions.
+    """
+    pairs = per_key.agg(F.sum(F.col("_n_o").cast("double") * F.col("_n_i"))).first()[0] or 0
+    return max(int(per_key.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(4 * pairs / pairs_per_task))
+
+
 def pair_legs(
     legs: DataFrame,
     outbound_hours: tuple[int, int] = OUTBOUND_PAIR_HOURS,
@@ -274,6 +288,9 @@ def pair_legs(
         .groupBy("side", *keys, "_gday", "_other")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    # Stored once: the plan below reads these few rows four times, and the pair
+    # total is needed before it can be laid out.
+    counts = stage(legs.sparkSession, counts, "pair-counts")
     o_day = counts.filter(F.col("side") == "o").select(*keys, "_gday", "_other", F.col("_n").alias("_n_od"))
     i_day = counts.filter(F.col("side") == "i").select(
         *keys, F.col("_gday").alias("inbound__gday"), F.col("_other").alias("inbound__other"),
@@ -311,9 +328,7 @@ def pair_legs(
         for_out, for_back = count_keys + ["_gday", "_other"], count_keys + ["inbound__gday", "inbound__other"]
         o2 = o2.join(o_pairs.groupBy(*for_out).agg(F.sum("_pairs").cast("bigint").alias("outbound_flights_per_day")), for_out)
         i2 = i2.join(i_pairs.groupBy(*for_back).agg(F.sum("_pairs").cast("bigint").alias("inbound_flights_per_day")), for_back)
-    # The number of partitions is stated, as adaptive execution would judge the
-    # buckets by their small input and merge them into one task.
-    tasks = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _pair_tasks(per_key, pairs_per_task)
     pairs = o2.repartition(tasks, *keys, "_salt").join(i2.repartition(tasks, *keys, "_salt"), keys + ["_salt"])
 
     if after_arrival:

@@ -3,12 +3,13 @@ the current-legs table and the published views."""
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farehop.operators.legs import LEG_IDENTITY, latest_legs
 from farehop.session import run_id
 from farehop.sources import storage
+from farehop.sources.leg_log import split_leg_log
 
 
 def write_report(df: DataFrame, path: str) -> str:
@@ -17,6 +18,28 @@ def write_report(df: DataFrame, path: str) -> str:
     return path
 
 
+def load_log(spark: SparkSession, log: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
+    """Writes a raw leg log as a typed table, in folders by departure date and
+    direction, and the rows whose times don't parse to a quarantine. Returns
+    the typed rows as read back, with the log's columns.
+
+    Each write counts the rows it reads and the rows it keeps, so that a lost
+    row is noticed without another scan."""
+    read, kept, set_aside = Observation("read"), Observation("kept"), Observation("set aside")
+    rows = F.count(F.lit(1)).alias("rows")
+    typed, _ = split_leg_log(log.observe(read, rows))
+    _, quarantine = split_leg_log(log)
+    # The folders' values are copies, so that the table keeps all its columns.
+    folders = {"by_date": F.to_date("departureTime"), "by_direction": F.col("direction")}
+    (typed.observe(kept, rows).withColumns(folders).hint("rebalance", *folders)
+     .write.partitionBy(*folders).parquet(typed_path))
+    write_report(quarantine.observe(set_aside, rows), quarantine_path)
+    counts = [observation.get["rows"] for observation in (read, kept, set_aside)]
+    if counts[0] != counts[1] + counts[2]:
+        raise RuntimeError("of {} leg-log rows {} were loaded and {} set aside".format(*counts))
+    return spark.read.parquet(typed_path).select(*log.columns)
+
+
 def append_itineraries(spark: SparkSession, itineraries: DataFrame, table_path: str,
                        loaded_at: datetime | None = None) -> DataFrame:
     """Appends itineraries with one load stamp to the itinerary table, as a

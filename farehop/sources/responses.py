@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehop.schemas import FARE_BODY, JSON_OPTIONS, SCHEDULE_BODY
+from farehop.schemas import AIRLINE, AIRPORT, FARE_BODY, JSON_OPTIONS, LEG, QUOTE, SCHEDULE_BODY
 
 RESPONSE_COLUMNS = ["response_id", "trip_id", "request_path", "fetched_at", "status_code", "body"]
 
@@ -60,11 +60,36 @@ def _with_object(df: DataFrame, body: str, schema: T.StructType, name: str) -> D
     )
 
 
+def _array(decoded: Column, body: str, path: str, schema: T.StructType, only_objects: bool = True) -> Column:
+    """The array decoded from a body; NULL when the body has none at ``path``.
+
+    A single number or text among the objects makes the decoder give up the
+    whole array. Such arrays are read again, element by element. Elements other
+    than objects are left out, or kept with NULL fields.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.col(body)), path, "array<variant>")
+    if only_objects:
+        decoded = F.array_compact(decoded)
+        elements = F.filter(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    return F.coalesce(decoded, F.transform(elements, lambda e: F.from_json(F.to_json(e), schema, JSON_OPTIONS)))
+
+
 def decode_schedule(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``sched`` (the decoded body) and the flags ``is_object`` and
-    ``has_flights`` (an object holding a scheduledFlights array)."""
+    ``has_flights`` (an object holding a scheduledFlights array).
+
+    Legs and appendix records are JSON objects; whatever else their arrays hold
+    is skipped."""
+    sched = F.struct(
+        _array(F.col("sched.scheduledFlights"), body, "$.scheduledFlights", LEG).alias("scheduledFlights"),
+        F.struct(
+            _array(F.col("sched.appendix.airports"), body, "$.appendix.airports", AIRPORT).alias("airports"),
+            _array(F.col("sched.appendix.airlines"), body, "$.appendix.airlines", AIRLINE).alias("airlines"),
+        ).alias("appendix"),
+    )
     return (
         _with_object(df, body, SCHEDULE_BODY, "sched")
+        .withColumn("sched", F.when(F.col("sched").isNotNull(), sched))
         .withColumn("is_object", F.col("sched").isNotNull())
         .withColumn("has_flights", F.col("sched.scheduledFlights").isNotNull())
     )
@@ -78,7 +103,7 @@ def decode_fare(df: DataFrame, body: str = "body") -> DataFrame:
     return (
         _with_object(df, body, FARE_BODY, "fare_body")
         .withColumn("is_object", F.col("fare_body").isNotNull())
-        .withColumn("quotes", F.col("fare_body.Quotes"))
+        .withColumn("quotes", F.when(F.col("is_object"), _array(F.col("fare_body.Quotes"), body, "$.Quotes", QUOTE, only_objects=False)))
         .withColumn(
             "outcome",
             F.when(~F.col("is_object"), F.lit("failed"))

@@ -5,9 +5,12 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from farehop import jobs
+from farehop.plans import publish
+from farehop.schemas import LEG_LOG
 from farehop.sources.leg_log import split_leg_log
 from farehop.sources.tables import read_table
 from test_round_trips_golden import brute_force
@@ -56,11 +59,20 @@ def test_load_export_and_merge_jobs_round_trip(spark):
     base = data_dir("odd")
     typed, quarantine = split_leg_log(read_table(spark, base, "leg_log"))
     loaded = jobs.load_leg_log(spark, base)
+    assert loaded.columns == [field.name for field in LEG_LOG.fields] and len(loaded.columns) == 46
     assert bag(loaded) == bag(typed.select(*loaded.columns))
     exported = jobs.leg_log_export(spark, base)
     assert exported.count() == typed.count()
-    assert set(r.minFare for r in exported.filter("minFare = 'NaN'").collect()) <= {"NaN"}
+    assert exported.filter("minFare = 'NaN'").count() == typed.filter("minFare is null").count() > 0
     merged = jobs.merge_latest_legs(spark, base)
     again = jobs.merge_latest_legs(spark, base)
     assert bag(merged) == bag(again)
     assert merged.count() == typed.select(*IDENTITY).distinct().count()
+
+
+def test_loading_keeps_unknown_columns(spark, scratch):
+    log = read_table(spark, data_dir("odd"), "leg_log").withColumn("seatsLeft", F.col("stops") + 7)
+    loaded = publish.load_log(spark, log, f"{scratch}/loaded", f"{scratch}/set-aside")
+    assert loaded.columns == log.columns
+    assert bag(loaded) == bag(split_leg_log(log)[0])
+    assert loaded.count() + spark.read.parquet(f"{scratch}/set-aside").count() == log.count()

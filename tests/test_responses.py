@@ -72,6 +72,23 @@ def test_scan_outcomes_and_rejects(spark):
     assert {r.fs for r in run.airports.collect()} == {"STN", "AAA", "BBB"}
 
 
+def test_odd_elements_leave_the_other_legs(spark):
+    """Arrays holding numbers, texts and nulls, as a faulty API might send."""
+    one, two = leg("STN", "AAA", "2019-06-14T17:30:00.000", number="1"), leg("STN", "AAA", "2019-06-14T18:30:00.000", number="2")
+    airports = [7, *BASE_AIRPORTS, "x", None]
+    rows = [
+        (n, 1, f"{OUT}{n}", FETCH, 200, schedule(legs, airports))
+        for n, legs in {17: [1, one, "text", two], 18: [None, one], 19: [one, [two], True], 20: [3], 21: "none"}.items()
+    ]
+    fares = [fare("STN", "AAA", "2019-06-14", json.dumps({"Quotes": [5, {"QuoteId": 1, "MinPrice": 9.0}]}), 30)]
+    run = collect(*frames(spark, rows, fares))
+    assert sorted((r.hour, r.flightNumber) for r in run.outbound_legs.collect()) == [(17, "1"), (17, "2"), (18, "1"), (19, "1")]
+    reasons = {r.request_path.rsplit("/", 1)[1]: r.reason for r in run.rejects.filter("kind = 'outbound' and reason <> 'missing'").collect()}
+    assert reasons == {"21": "no_flights"}
+    assert {r.fs for r in run.airports.collect()} == {"STN", "AAA"}
+    assert [r.outcome for r in run.priced.collect()] == ["no_min_price"]
+
+
 def test_landed_response_is_the_latest_fetch(spark):
     later = FETCH + dt.timedelta(days=2)
     rows = [

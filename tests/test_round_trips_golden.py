@@ -178,3 +178,22 @@ def test_hot_destination_is_paired_by_many_tasks(spark):
     pairs = pairing.pair_legs(log, pairs_per_task=200)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) >= 6 and max(per_task) < sum(per_task) / 2
+
+
+def test_pairing_tasks_follow_the_pairs_not_the_session(spark):
+    from pyspark.sql import functions as F
+    # Made-up log: 5,000 legs reach one hub and 5,000 leave it.
+    n = F.col("id")
+    log = spark.range(10_000).select(
+        F.lit(1).cast("long").alias("trip_id"), F.lit("XX").alias("carrierFsCode"), n.cast("string").alias("flightNumber"),
+        F.when(n < 5000, "STN").otherwise("HUB").alias("departureAirportFsCode"), F.when(n < 5000, "HUB").otherwise("STN").alias("arrivalAirportFsCode"),
+        F.lit("2026-05-01T18:00:00.000").alias("departureTime"), F.lit("2026-05-01T19:00:00.000").alias("arrivalTime"),
+        F.when(n < 5000, "outbound").otherwise("inbound").alias("direction"), F.lit("10.0").alias("minFare"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        pairs = pairing.pair_legs(log, pairs_per_task=2_000_000).select("flight_id")
+        per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(per_task) == 25_000_000 and max(per_task) < 3 * 2_000_000
