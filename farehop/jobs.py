@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehop.operators import dimensions, health, log_reports, pairing, picks, quotes, runs, scans, search, sketches
+from farehop.operators import dimensions, forecast, health, log_reports, pairing, picks, quotes, runs, scans, search, sketches
 from farehop.operators.fare_model import estimate_missing_fares, with_estimated_fares
 from farehop.operators.legs import with_source_row_id
 from farehop.plans import publish
@@ -434,6 +434,19 @@ def fare_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fare_changes(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "collection_runs"))
 
 
+def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fare was expected to be, judged by earlier runs. Forecasts for
+    the days left until departure are stored, to tell whether waiting pays."""
+    past, ahead = forecast.with_forecasts(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "collection_runs"))
+    publish.write_report(ahead, f"{storage.output_path(spark, 'fare_outlook', data_dir)}/run={run_id()}")
+    return past
+
+
+def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs that only one of the older log and the run-tagged log holds."""
+    return log_reports.log_differences({name: read_table(spark, data_dir, name) for name in ("leg_log", "run_log")})
+
+
 def weekend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect legs from landed responses, then pair, price and rank each
     trip's round trips; legs, itineraries and rejects are stored."""
@@ -473,8 +486,8 @@ def leg_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-legs table after upserting the whole log."""
     typed, _ = split_leg_log(_raw_log(spark, data_dir))
-    version = publish.merge_latest(spark, typed, storage.output_path(spark, "current_legs", data_dir))
-    return spark.read.parquet(version).select(*LOADED_COLUMNS)
+    current = publish.merge_latest(spark, typed, storage.output_path(spark, "current_legs", data_dir))
+    return current.select(*LOADED_COLUMNS)
 
 
 def append_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from farehop.functions import (
     fare_int, fare_number, flight_id, haversine_km, lat_lon_label, lowcost_flag, pair_total,
     parse_fetch_time, parse_leg_time, time_of_day,
 )
+from farehop.operators.legs import LEG_IDENTITY
 from farehop.operators.search import validate_trips
 
 DEP = "_dep"
@@ -330,3 +331,19 @@ def top_trips_per_trip(log: DataFrame, k: int = 10) -> DataFrame:
         pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         .select("trip_id", F.col("rank").cast("int"), "flight_id", "inbound_flight_id", "min_total_fare")
     )
+
+
+def log_differences(logs: dict[str, DataFrame]) -> DataFrame:
+    """Legs that only one of two logs holds, with its name and its number of
+    rows for the leg.
+
+    Legs are the same when their identity is, by the texts as logged. Each log
+    is counted by identity in every task first, so repeated rows stay cheap.
+    """
+    (one, left), (other, right) = logs.items()
+    rows = left.select(*LEG_IDENTITY, F.lit(1).alias("_left"), F.lit(0).alias("_right")).unionByName(
+        right.select(*LEG_IDENTITY, F.lit(0).alias("_left"), F.lit(1).alias("_right")))
+    counts = rows.groupBy(*LEG_IDENTITY).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    return counts.filter("_left = 0 or _right = 0").select(
+        *LEG_IDENTITY, F.when(F.col("_left") > 0, one).otherwise(other).alias("held_by"),
+        F.greatest("_left", "_right").alias("appended"))

@@ -76,13 +76,27 @@ def publish_view(spark: SparkSession, itineraries: DataFrame, name: str,
     return spark.table(name)
 
 
-def merge_latest(spark: SparkSession, typed: DataFrame, table_root: str, identity=LEG_IDENTITY) -> str:
-    """Upserts legs into the current-legs table: the newest committed
-    version and the new rows are merged by leg identity and written as the
-    next version. Merging the same rows again, or any split of them into
-    batches in any order, gives the same table."""
-    current = storage.latest_version(spark, table_root)
-    combined = typed
-    if current is not None:
-        combined = spark.read.parquet(current).select(*typed.columns).unionByName(typed)
-    return storage.write_version(spark, latest_legs(combined, identity), table_root)
+def merge_latest(spark: SparkSession, typed: DataFrame, root: str, identity=LEG_IDENTITY, buckets: int = 64) -> DataFrame:
+    """Upserts legs into the current-legs table and returns the whole table.
+
+    Legs are kept in folders by a hash of their identity. A merge reads and
+    writes only the buckets that its rows fall into, as folders of a new
+    version; the others stay as they are. Merging the same rows again, or any
+    split of them into batches in any order, gives the same table. A merge
+    stopped midway leaves folders that no reader looks at.
+    """
+    root = f"{root}/buckets={buckets}"
+    rows = typed.withColumn("bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
+    touched = {row.bucket for row in rows.select("bucket").distinct().collect()}  # one number for each bucket
+    current = storage.newest_parts(spark, root, "bucket")
+    before = [path for bucket, path in current.items() if int(bucket) in touched]
+    if before:
+        rows = rows.unionByName(spark.read.option("basePath", root).parquet(*before).select(*rows.columns))
+    merged = latest_legs(rows, [*identity, "bucket"]).repartition("bucket")
+    merged.write.partitionBy("bucket").parquet(storage.next_version(spark, root))
+    return current_legs(spark, root).select(*typed.columns) if current or touched else typed.filter(F.lit(False))
+
+
+def current_legs(spark: SparkSession, root: str) -> DataFrame:
+    """The newest folder of each bucket of a current-legs table."""
+    return spark.read.option("basePath", root).parquet(*storage.newest_parts(spark, root, "bucket").values())

@@ -70,6 +70,18 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def newest_parts(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """For each value of a versioned table's partition column, its folder in
+    the newest committed version that has one."""
+    committed = {path.rsplit("/", 1)[1] for path in matching(spark, f"{root}/v=*/{COMMITTED}", levels_up=1)}
+    found = {}
+    for path in matching(spark, f"{root}/v=*/{column}=*"):  # sorted, so that newer versions come later
+        version, part = path.rsplit("/", 2)[1:]
+        if version in committed:
+            found[part.split("=", 1)[1]] = path
+    return found
+
+
 def next_version(spark: SparkSession, root: str) -> str:
     versions = [int(v[2:]) for v in child_folders(spark, root) if v.startswith("v=") and v[2:].isdigit()]
     return f"{root}/v={max(versions, default=0) + 1:08d}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from farehop import jobs
-from farehop.operators import pairing, runs
+from farehop.operators import forecast, pairing, runs
 from farehop.plans.collect import collect
 from farehop.sources.tables import read_table
 from oracle import canon
@@ -105,3 +105,27 @@ def test_calls_to_make_are_paths_without_any_usable_response(spark, folder):
             want[kind, path] = (len(trips), sum(api[trip, path] for trip in trips))
     got = jobs.calls_to_make(spark, base).collect()
     assert {(r.kind, r.request_path): (r.trips, r.attempts) for r in got} == want and len(got) == len(want)
+
+
+def test_forecasts_beat_the_last_fare_and_know_only_earlier_runs(spark):
+    log, recorded = (read_table(spark, data_dir("sf0.01"), name) for name in ("run_log", "collection_runs"))
+    keys = ["run_id", "trip_id", "from_code", "to_code", "departure_date"]
+    rows = {tuple(r[k] for k in keys): r for r in forecast.with_forecasts(log, recorded)[0].collect()}
+    watched = {tuple(r[k] for k in keys): r.fare for r in runs.fare_changes(log, recorded).collect()}
+    assert {key: r.fare for key, r in rows.items()} == watched
+    error = sum(abs(r.forecast - r.fare) for r in rows.values())
+    assert error <= 0.85 * sum(abs(r.previous_fare - r.fare) for r in rows.values())
+    # Fares of later runs are tripled; forecasts made before them stay.
+    middle = sorted(r.started_at for r in rows.values())[len(rows) // 2]
+    late = recorded.filter(F.col("started_at") >= middle).select("run_id", F.lit(3.0).alias("times"))
+    changed = log.join(late, "run_id", "left").withColumn("minFare", (F.col("minFare").cast("double") * F.coalesce("times", F.lit(1.0))).cast("string"))
+    for r in forecast.with_forecasts(changed.union(changed.limit(50)), recorded)[0].filter(F.col("started_at") < middle).collect():
+        assert abs(r.forecast - rows[tuple(r[k] for k in keys)].forecast) < 1e-6
+
+
+def test_outlook_has_each_day_left(spark):
+    log, recorded = (read_table(spark, data_dir("sf0.001"), name) for name in ("run_log", "collection_runs"))
+    days = {}
+    for r in forecast.with_forecasts(log, recorded)[1].collect():
+        days.setdefault((r.trip_id, r.from_code, r.to_code, r.departure_date, r.started_at), []).append(r.days_left)
+    assert days and all(sorted(left) == list(range((key[3] - key[4].date()).days)) for key, left in days.items())

@@ -56,13 +56,30 @@ def test_merge_is_idempotent_and_order_free(spark):
         publish.merge_latest(spark, part, root1)
     for part in (c, a, b, a):
         publish.merge_latest(spark, part, root2)
-    t1 = spark.read.parquet(storage.latest_version(spark, root1))
-    t2 = spark.read.parquet(storage.latest_version(spark, root2))
+    t1, t2 = (publish.merge_latest(spark, c, root) for root in (root1, root2))
     whole = publish.latest_legs(typed)
     assert bag(t1.select(*typed.columns)) == bag(t2.select(*typed.columns)) == bag(whole)
     assert whole.count() == whole.select(*publish.LEG_IDENTITY).distinct().count()
 
 
+def test_merge_leaves_other_buckets_alone(spark):
+    typed, _ = typed_log(spark)
+    root = fresh() + "/cur"
+    publish.merge_latest(spark, typed, root, buckets=16)
+    before = storage.newest_parts(spark, root + "/buckets=16", "bucket")
+    one = typed.limit(1)
+    later = one.withColumn("fetchedAt", F.col("fetchedAt") + F.expr("interval 9 days"))
+    merged = publish.merge_latest(spark, later, root, buckets=16)
+    after = storage.newest_parts(spark, root + "/buckets=16", "bucket")
+    assert len(before) == 16 and sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert bag(merged) == bag(publish.latest_legs(typed.unionByName(later)))
+    # A merge that stopped before its commit is not read.
+    typed.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        storage.next_version(spark, root + "/buckets=16"))
+    assert bag(publish.current_legs(spark, root + "/buckets=16").select(*typed.columns)) == bag(merged)
+    assert publish.merge_latest(spark, typed.filter("false"), fresh() + "/none").count() == 0
+
+
 def test_latest_fetch_then_highest_fare_wins(spark):
     rows = [(1, "X", dt.datetime(2025, 1, 1), 10.0), (1, "X", dt.datetime(2025, 1, 2), None),
             (1, "X", dt.datetime(2025, 1, 2), 5.0), (2, "Y", dt.datetime(2025, 1, 1), None)]
