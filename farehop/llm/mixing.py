@@ -127,11 +127,14 @@ def weights_reached(tree: Node, tokens: dict[str, float]) -> dict[str, tuple[flo
 
 def keep_mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, max_epochs: int = 4, seed: int = 11) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as the mix
-    uses it. The shares wanted and reached are logged."""
+    uses it. The shares wanted and reached are logged.
+
+    Rows with a null doc_id are drawn like one document that repeats, as are
+    rows that share a doc_id. An empty table stays empty."""
     uses = stage(docs.sparkSession, draw_mix(docs, tree, levels, share, max_epochs, seed), "mix")
     tokens = {row.leaf: row.tokens for row in uses.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
     for name, (wanted, reached) in weights_reached(tree, tokens).items():
         log.info("mix: %s wanted %.3f, reached %.3f", name, wanted, reached)
     uses = uses.select(F.col("doc_id").alias("_used"), F.col("leaf").alias("_of"), "epoch").distinct().drop("epoch")
     rows = docs.withColumn("_leaf", _leaf(tree, levels))
-    return rows.join(uses, (F.col("doc_id") == F.col("_used")) & (F.col("_leaf") == F.col("_of"))).drop("_leaf", "_used", "_of")
+    return rows.join(uses, F.col("doc_id").eqNullSafe(F.col("_used")) & (F.col("_leaf") == F.col("_of"))).drop("_leaf", "_used", "_of")

@@ -187,6 +187,10 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` whose document is its group's kept one."""
+    """The rows of ``docs`` whose document is its group's kept one.
+
+    Rows with a null doc_id stay, and repeated rows stay or go together; where
+    a doc_id repeats with other texts, its rows go if one of them is a near
+    duplicate. An empty table stays empty."""
     dropped = near_duplicates(docs, **settings).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")

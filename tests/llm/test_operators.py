@@ -189,6 +189,15 @@ def test_scarce_sources_are_repeated_up_to_their_weight(spark):
     assert mixing.weights_reached(tree, {"/few": 240, "/many": 560}) == {"few": (0.3, 0.3), "many": (0.7, 0.7)}
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_stay(spark):
+    rows = [(None, prose(60)), (None, prose(60)), (1, BASE), (1, BASE), (2, None), (3, prose(60)), (4, BASE)]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    mix = mixing.keep_mix(docs, mixing.Node(1, {mixing.REST: mixing.Node(1)}), [F.col("source")], share=1.0)
+    assert Counter(map(tuple, mix.collect())) == Counter(map(tuple, docs.collect()))
+    kept = near_dups.keep_one_per_group(docs)
+    assert Counter(row.doc_id for row in kept.collect()) == {None: 2, 1: 2, 2: 1, 3: 1}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/1", "https://example.org/en/12?x", "http://org", "http://x.com/fr/#a", "http://notexample.org/es/", "ftp://x.net/a"]
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow")], "host string, path string, verdict string")
