@@ -48,12 +48,20 @@ def _count_runs(texts: list[str], language: str, size: int, bits: int, frequent:
         known = (frequent[known >> 3] >> (known & 7).astype(np.uint8) & 1).astype(bool)
         at &= known[:runs] & known[1 : runs + 1]
     at = np.flatnonzero(at)
-    groups = np.zeros(len(at), np.int64)
-    for k in range(size):  # numbers equal phrases alike, word by word
-        _, first, groups, counts = np.unique(groups * len(words) + ids[at + k], return_index=True, return_inverse=True, return_counts=True)
-    first = at[first] if len(at) else at
-    phrases = [b" ".join([words[n] for n in run]).decode() for run in ids[first[:, None] + np.arange(size)].tolist()]
-    return phrases, _marks(hashes, size, seed, bits)[first], counts if len(at) else first, int((ids > 0).sum())
+    keys, span = ids[at], len(words)  # each phrase as one number, word by word
+    for k in range(1, size):
+        if span * len(words) >= 1 << 62:
+            keys = np.unique(keys, return_inverse=True)[1]
+            span = len(keys)
+        keys, span = keys * len(words) + ids[at + k], span * len(words)
+    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+    first = at[first]
+    if size == 1:
+        phrases = list(map(words.__getitem__, ids[first].tolist()))
+    else:
+        parts = [map(words.__getitem__, ids[first + k].tolist()) for k in range(size)]
+        phrases = list(map(b" ".join, zip(*parts)))
+    return phrases, _marks(hashes, size, seed, bits)[first], counts, int((ids > 0).sum())
 
 
 def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int = 2_000_000) -> DataFrame:
@@ -67,9 +75,9 @@ def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int =
             for language, texts in held.items():
                 phrases, marks, counts, total = _count_runs(texts, language, size, bits, known)
                 if size == 1:
-                    phrases, marks, counts = [*phrases, ""], [*marks, 0], [*counts, total]
+                    phrases, marks, counts = [*phrases, b""], np.append(marks, 0), np.append(counts, total)
                 yield pa.record_batch(
-                    [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(marks, pa.int64()), pa.array(counts, pa.int64())],
+                    [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(marks, pa.int64()), pa.array(counts, pa.int64())],
                     ["lang", "phrase", "mark", "a"],
                 )
 
