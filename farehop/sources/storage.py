@@ -61,15 +61,6 @@ def output_path(spark: SparkSession, table: str, data_dir: str) -> str:
     return f"{store_root(spark)}/{table}/{dataset_tag(data_dir)}"
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed ``v=NNNNNNNN`` folder of a versioned table."""
-    versions = [v for v in child_folders(spark, root) if v.startswith("v=")]
-    for v in reversed(versions):
-        if is_committed(spark, f"{root}/{v}"):
-            return f"{root}/{v}"
-    return None
-
-
 def newest_parts(spark: SparkSession, root: str, column: str) -> dict[str, str]:
     """For each value of a versioned table's partition column, its folder in
     the newest committed version that has one."""
