@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehop.operators import dimensions, forecast, health, log_reports, pairing, picks, quotes, runs, scans, search, sketches
+from farehop.operators import dimensions, forecast, health, log_reports, offers, pairing, picks, quotes, runs, scans, search, sketches
 from farehop.operators.fare_model import estimate_missing_fares, with_estimated_fares
 from farehop.operators.legs import with_source_row_id
 from farehop.plans import publish
@@ -434,6 +434,12 @@ def fare_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fare_changes(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "collection_runs"))
 
 
+def destination_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run changed for its searcher: destinations that came, went, or
+    whose cheapest round trip got cheaper or dearer."""
+    return offers.destination_updates(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "collection_runs"))
+
+
 def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fare was expected to be, judged by earlier runs. Forecasts for
     the days left until departure are stored, to tell whether waiting pays."""

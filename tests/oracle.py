@@ -5,7 +5,7 @@ import math
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ("trips", "schedule_responses", "fare_responses", "leg_log", "run_log", "customer", "nation")
+TABLES = ("trips", "schedule_responses", "fare_responses", "leg_log", "run_log", "collection_runs", "customer", "nation")
 
 
 def canon(v):

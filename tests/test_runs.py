@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from farehop import jobs
-from farehop.operators import forecast, pairing, runs
+from farehop.operators import forecast, offers, pairing, runs
 from farehop.plans.collect import collect
 from farehop.sources.tables import read_table
 from oracle import canon
@@ -129,3 +129,25 @@ def test_outlook_has_each_day_left(spark):
     for r in forecast.with_forecasts(log, recorded)[1].collect():
         days.setdefault((r.trip_id, r.from_code, r.to_code, r.departure_date, r.started_at), []).append(r.days_left)
     assert days and all(sorted(left) == list(range((key[3] - key[4].date()).days)) for key, left in days.items())
+
+
+def test_destination_updates(spark):
+    """Three finished runs and a stopped one, made up for this test."""
+    there = lambda run, fare, to="AAA", lands="19:00": (run, 1, "outbound", "STN", to, "2025-03-01T18:00:00.000", f"2025-03-01T{lands}:00.000", fare)
+    back = lambda run, fare, of="AAA", leaves="20:00": (run, 1, "inbound", of, "STN", f"2025-03-01T{leaves}:00.000", "2025-03-01T23:00:00.000", fare)
+    log = spark.createDataFrame(
+        [
+            there(1, "10"), back(1, "20.5"), there(1, "1", lands="20:00"), there(1, "5", "BBB"), back(1, "5", "BBB"),
+            there(2, "1"), back(2, "1"),
+            there(3, "10"), there(3, "10"), back(3, "NaN"), there(3, "9", "CCC"), back(3, "9", "CCC"), back(3, "9", "CCC", "19:00"),
+            there(4, "9", "CCC"), back(4, "9", "CCC"), there(4, "NaN", "DDD"), back(4, "1", "DDD"),
+        ],
+        "run_id long, trip_id long, direction string, departureAirportFsCode string, arrivalAirportFsCode string,"
+        "departureTime string, arrivalTime string, minFare string",
+    )
+    recorded = spark.createDataFrame(
+        [(1, 1, at(1), at(2)), (2, 1, at(2), None), (3, 1, at(3), at(4)), (4, 1, at(3), at(4)), (5, 1, at(5), at(6))],
+        "run_id long, trip_id long, started_at timestamp_ntz, finished_at timestamp_ntz",
+    )
+    got = {(r.run_id, r.previous_run_id, r.destination, r.previous_total, r.total, r.available) for r in offers.destination_updates(log, recorded).collect()}
+    assert got == {(3, 1, "AAA", 31, None, True), (3, 1, "BBB", 10, None, False), (3, 1, "CCC", None, 18, True), (5, 4, "CCC", 18, None, False)}
