@@ -546,7 +546,7 @@ def responses_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fares_stream_first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current first-quote fare per request path, maintained as fare responses stream in."""
-    root, ck = _stream_paths(spark, "fares_first_quote", data_dir)
+    root, ck = _stream_paths(spark, "latest_fare_quotes", data_dir)
     return streams.first_quote_stream(spark, table_path(data_dir, "fare_responses"), root, ck)
 
 

@@ -1,5 +1,6 @@
 """Session settings the jobs rely on, and where they keep their outputs."""
 
+import os
 import uuid
 from datetime import datetime, timezone
 
@@ -18,10 +19,6 @@ SESSION_SETTINGS = {
     # Leg times are wall-clock texts; keep any zoned conversion neutral.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    # Streaming state kept in RocksDB rather than on the JVM heap, so keyed
-    # state (the first quote per request path) can outgrow executor memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -56,9 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def store_root(spark: SparkSession) -> str:
     """Folder of the tables the jobs write: ``spark.farehop.store`` when set,
-    else the session's warehouse directory."""
-    root = spark.conf.get("spark.farehop.store", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    else the session's warehouse directory.
+
+    On a cluster with neither set, the warehouse is a folder of the working
+    directory, where each machine would keep its own part of a table."""
+    root = (spark.conf.get("spark.farehop.store", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and root == f"file:{os.getcwd()}/spark-warehouse":
+        raise ValueError("set spark.farehop.store or spark.sql.warehouse.dir to a folder that all executors share")
+    return root
 
 
 def run_id() -> str:

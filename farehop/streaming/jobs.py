@@ -37,27 +37,31 @@ def ingest_leg_log(spark: SparkSession, source: str, typed_path: str, quarantine
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
 
 
+def _latest_quotes(quotes: DataFrame) -> DataFrame:
+    """Per request, the quote of its latest fetch, ties to the higher response_id.
+    Applied to parts of the quotes and then to what is left, it gives the same rows."""
+    latest = F.max_by(F.struct("min_fare", "fetched_at", "response_id"), F.struct("fetched_at", "response_id"))
+    return quotes.groupBy("trip_id", "request_path").agg(latest.alias("w")).select("trip_id", "request_path", "w.*")
+
+
 def first_quote_stream(spark: SparkSession, source: str, sink_root: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
-    """Maintains, per (trip_id, request_path), the landed fare response's
-    first-quote price: a streaming aggregation whose state survives
-    restarts in the checkpoint; each batch writes its updated keys."""
-    raw = _stream(spark, source, max_files)
-    decoded = decode_fare(raw)
-    state = decoded.groupBy("trip_id", "request_path").agg(
-        F.max_by(F.struct(F.col("first_price").alias("min_fare"), F.col("fetched_at")),
-                 F.struct("fetched_at", "response_id")).alias("w"))
-    updates = state.select("trip_id", "request_path", "w.min_fare", "w.fetched_at")
+    """The first-quote price of each (trip_id, request_path), from its latest
+    landed fare response.
 
+    The stream keeps no state: each batch stores its own latest quotes, and
+    those of all batches are merged when read. The order in which responses
+    land doesn't matter."""
     def sink(batch: DataFrame, batch_id: int):
-        batches.write_batch_once(spark, sink_root, batch_id, {"rows": batch})
+        quotes = decode_fare(batch).withColumn("min_fare", F.col("first_price"))
+        batches.write_batch_once(spark, sink_root, batch_id, {"quotes": _latest_quotes(quotes)})
 
-    (updates.writeStream.outputMode("update").foreachBatch(sink)
+    (_stream(spark, source, max_files).writeStream.foreachBatch(sink)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    rows = batches.read_part(spark, sink_root, "rows")
-    if rows is None:
-        return spark.createDataFrame([], "trip_id bigint, request_path string, min_fare double, fetched_at timestamp_ntz")
-    return batches.latest_by_key(rows, ["trip_id", "request_path"])
+    quotes = batches.read_part(spark, sink_root, "quotes")
+    if quotes is None:
+        quotes = spark.createDataFrame([], "trip_id bigint, request_path string, min_fare double, fetched_at timestamp_ntz, response_id bigint")
+    return _latest_quotes(quotes).drop("response_id")
 
 
 def _per_trip_refresh(spark: SparkSession, source: str, sink_root: str, checkpoint: str,

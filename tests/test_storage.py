@@ -1,11 +1,15 @@
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from farehop.plans import publish
+from farehop.session import store_root
 from farehop.sources import run_log, storage
 from farehop.sources.leg_log import append_json_lines, read_exported, split_leg_log
 from farehop.sources.tables import read_table
@@ -155,3 +159,15 @@ def test_shared_view_is_read_by_other_sessions_and_replaced_whole(spark):
     assert other.table("shared_test_view").count() == 1
     publish.publish_table(spark, df.union(df), "shared_test_view", root)
     assert other.table("shared_test_view").count() == 2
+
+
+def test_a_cluster_needs_a_shared_store():
+    def session(master, **settings):
+        conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"} | settings
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))
+
+    with pytest.raises(ValueError):
+        store_root(session("yarn"))
+    assert store_root(session("local[2]")).endswith("/spark-warehouse")
+    assert store_root(session("yarn", **{"spark.farehop.store": "hdfs:///tables/"})) == "hdfs:///tables"
+    assert store_root(session("yarn", **{"spark.sql.warehouse.dir": "hdfs:///warehouse"})) == "hdfs:///warehouse"

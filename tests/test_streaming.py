@@ -59,8 +59,9 @@ def test_round_trips_refresh_on_arrival(spark):
     assert bag(got) == bag(want)
 
 
-def test_first_quote_state_survives_restart(spark):
-    folder, src, rest = split_files("fare_responses", [("fetched_at", "ascending")])
+@pytest.mark.parametrize("arrival", ["ascending", "descending"])
+def test_first_quotes_survive_restart_and_late_fetches(spark, arrival):
+    folder, src, rest = split_files("fare_responses", [("fetched_at", arrival)])
     args = (spark, src, folder + "/sink", folder + "/ck")
     streams.first_quote_stream(*args, max_files=1)
     rest()
@@ -68,6 +69,8 @@ def test_first_quote_state_survives_restart(spark):
     fares = read_table(spark, data_dir(FOLDER), "fare_responses")
     want = decode_fare(landed(fares)).selectExpr("trip_id", "request_path", "first_price AS min_fare", "fetched_at")
     assert bag(got.select("trip_id", "request_path", "min_fare", "fetched_at")) == bag(want)
+    # No operator of the stream keeps state between batches.
+    assert not os.path.exists(folder + "/ck/state")
 
 
 @pytest.mark.parametrize("parts", [4])
