@@ -11,7 +11,7 @@ aggregations; estimation is one left join per level against tables with one
 row per group, which adaptive execution broadcasts when they are small.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehop.functions import fare_number, parse_leg_time
@@ -45,6 +45,29 @@ def fit(priced: DataFrame) -> dict:
     return model
 
 
+def _with_sums(legs: DataFrame, model: dict) -> DataFrame:
+    """Legs beside the fare sum and count of their group at each level."""
+    out = _with_date(legs)
+    for name, keys in LEVELS:
+        out = out.join(model[name], keys, "left")
+    return out
+
+
+def _estimate(median: float | None, prior_weight: float) -> Column:
+    """The shrunk mean of a leg's groups; the overall median alone at an
+    infinite prior weight."""
+    est = F.lit(median).cast("double")
+    if prior_weight == float("inf"):
+        return est
+    k = F.lit(float(prior_weight))
+    for name, _ in LEVELS:
+        # A leg without a group keeps the estimate of the level above. Written
+        # as a choice between two, each level would double the expression.
+        n, total = (F.coalesce(F.col(c + name), F.lit(0)) for c in ("_n_", "_s_"))
+        est = (total + k * est) / (n + k)
+    return est
+
+
 def predict(legs: DataFrame, model: dict, prior_weight: float = 20.0) -> DataFrame:
     """Adds ``estimated_fare``, the ``basis`` (most specific level with any
     priced leg) and its ``support``.
@@ -54,24 +77,16 @@ def predict(legs: DataFrame, model: dict, prior_weight: float = 20.0) -> DataFra
     from the overall median, so a group of a few legs moves the estimate
     only a little and a large group decides it.
     """
-    out = _with_date(legs)
-    for name, keys in LEVELS:
-        out = out.join(model[name], keys, "left")
+    out = _with_sums(legs, model)
     median, n_all = model["all"]
-    est = F.lit(median).cast("double")
     basis, support = F.lit("all"), F.lit(n_all).cast("bigint")
-    k = F.lit(float(prior_weight))
-    for name, _ in LEVELS:
-        n, total = F.col("_n_" + name), F.col("_s_" + name)
-        has = n.isNotNull()
-        if prior_weight == float("inf"):
-            # Infinite prior weight: the overall median alone.
-            continue
-        est = F.when(has, (total + k * est) / (n + k)).otherwise(est)
-        basis = F.when(has, F.lit(name)).otherwise(basis)
-        support = F.when(has, n).otherwise(support)
+    if prior_weight != float("inf"):
+        for name, _ in LEVELS:
+            n = F.col("_n_" + name)
+            basis = F.when(n.isNotNull(), F.lit(name)).otherwise(basis)
+            support = F.when(n.isNotNull(), n).otherwise(support)
     drop = [c for c in out.columns if c.startswith("_s_") or c.startswith("_n_")] + ["_date"]
-    return out.withColumn("estimated_fare", est).withColumn("basis", basis).withColumn(
+    return out.withColumn("estimated_fare", _estimate(median, prior_weight)).withColumn("basis", basis).withColumn(
         "support", support.cast("bigint")).drop(*drop)
 
 
@@ -89,17 +104,15 @@ def _request_split(rows: DataFrame, fraction: float, seed: int):
     return rows.filter(F.col("_u") >= fraction).drop("_u"), rows.filter(F.col("_u") < fraction).drop("_u")
 
 
-def _mae(scored: DataFrame) -> float:
-    return scored.agg(F.avg(F.abs(F.col("estimated_fare") - F.col("fare")))).first()[0]
-
-
 def choose_prior_weight(priced: DataFrame, weights=PRIOR_WEIGHTS, seed: int = 11) -> float:
     """The prior weight with the least absolute error on a validation share
-    of the priced legs (infinite weight means the overall median alone)."""
+    of the priced legs (infinite weight means the overall median alone). One
+    aggregation scores all weights."""
     train, valid = _request_split(priced, 0.2, seed)
     model = fit(train)
-    errors = {k: _mae(predict(valid, model, k)) for k in weights}
-    return min(weights, key=lambda k: (errors[k] is None, errors[k] or 0.0))
+    median, _ = model["all"]
+    errors = _with_sums(valid, model).agg(*[F.avg(F.abs(_estimate(median, k) - F.col("fare"))) for k in weights]).first()
+    return min(zip(weights, errors), key=lambda scored: (scored[1] is None, scored[1] or 0.0))[0]
 
 
 def _priced(log: DataFrame) -> DataFrame:
@@ -136,8 +149,9 @@ def with_estimated_fares(log: DataFrame, prior_weight: float | None = None) -> D
 def holdout_error(log: DataFrame, fraction: float = 0.2, seed: int = 7,
                   prior_weight: float | None = None) -> DataFrame:
     """Mean absolute error on held-out fare requests of the estimator (its
-    prior weight chosen on the training share only) and of the training
-    legs' overall mean fare."""
+    prior weight chosen on the training share only), of the training legs'
+    overall mean fare and of their median. Where fares follow none of the
+    groups, the estimator is the median and does no better."""
     train, test = _request_split(_priced(log), fraction, seed)
     k = choose_prior_weight(train) if prior_weight is None else prior_weight
     model = fit(train)
@@ -146,6 +160,7 @@ def holdout_error(log: DataFrame, fraction: float = 0.2, seed: int = 7,
     return scored.agg(
         F.avg(F.abs(F.col("estimated_fare") - F.col("fare"))).alias("model_mae"),
         F.avg(F.abs(F.col("_baseline") - F.col("fare"))).alias("baseline_mae"),
+        F.avg(F.abs(F.lit(model["all"][0]) - F.col("fare"))).alias("median_mae"),
         F.count(F.lit(1)).alias("held_out"),
         F.lit(float(k)).alias("prior_weight"),
     )

@@ -76,11 +76,24 @@ def test_fare_estimates_beat_the_overall_mean(spark):
     log = read_table(spark, data_dir("sf0.1"), "leg_log")
     err = holdout_error(log).first()
     assert err.held_out > 100 and err.model_mae < err.baseline_mae
+    assert err.model_mae <= err.median_mae
     est = estimate_missing_fares(log)
     assert est.filter("estimated_fare IS NULL").count() == 0
     assert est.count() == log.filter(fare_number("minFare").isNull()).count()
 
 
+def test_fares_that_follow_the_route_are_learnt(spark):
+    """Fares made up for this test: each route has its own, give or take 2."""
+    from farehop.operators.fare_model import holdout_error
+    log = spark.range(4000).selectExpr(
+        "id % 500 AS trip_id", "'outbound' AS direction", "'XX' AS carrierFsCode", "string(id) AS flightNumber",
+        "'STN' AS departureAirportFsCode", "concat('A', id % 7) AS arrivalAirportFsCode",
+        "concat('2025-03-', lpad(id % 28 + 1, 2, '0'), 'T18:00:00.000') AS departureTime",
+        "string(50 * (id % 7) + 20 + id % 5 - 2) AS minFare")
+    err = holdout_error(log).first()
+    assert err.prior_weight < 100 and err.model_mae < 5 < err.median_mae
+
+
 def test_estimated_round_trips_keep_pairs_and_priced_totals(spark):
     base = data_dir("sf0.01")
     plain = {(r.trip_id, r.flight_id, r.inbound_flight_id): r.min_total_fare
