@@ -56,11 +56,17 @@ def store_root(spark: SparkSession) -> str:
     else the session's warehouse directory.
 
     On a cluster with neither set, the warehouse is a folder of the working
-    directory, where each machine would keep its own part of a table."""
+    directory, where each machine could keep its own part of a table. The
+    tables then go to ``farehop/store`` in the folder that the cluster names in
+    ``spark.checkpoint.dir``, which all executors share and later sessions
+    find again."""
     root = (spark.conf.get("spark.farehop.store", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    if not spark.sparkContext.master.startswith("local") and root == f"file:{os.getcwd()}/spark-warehouse":
-        raise ValueError("set spark.farehop.store or spark.sql.warehouse.dir to a folder that all executors share")
-    return root
+    if spark.sparkContext.master.startswith("local") or root != f"file:{os.getcwd()}/spark-warehouse":
+        return root
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        raise ValueError("set spark.farehop.store, spark.sql.warehouse.dir or spark.checkpoint.dir to a folder that all executors share")
+    return shared.rstrip("/") + "/farehop/store"
 
 
 def run_id() -> str:

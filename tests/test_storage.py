@@ -171,3 +171,17 @@ def test_a_cluster_needs_a_shared_store():
     assert store_root(session("local[2]")).endswith("/spark-warehouse")
     assert store_root(session("yarn", **{"spark.farehop.store": "hdfs:///tables/"})) == "hdfs:///tables"
     assert store_root(session("yarn", **{"spark.sql.warehouse.dir": "hdfs:///warehouse"})) == "hdfs:///warehouse"
+
+
+def cluster_without_warehouse():
+    conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs:///checkpoints/"}
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///checkpoints/session")
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
+@pytest.mark.parametrize("table", [
+    "token_counts",
+])
+def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
+    path = storage.output_path(cluster_without_warehouse(), table, "/data")
+    assert path == f"hdfs:///checkpoints/farehop/store/{table}/{storage.dataset_tag('/data')}"
