@@ -183,6 +183,7 @@ def cluster_without_warehouse():
     "token_counts",
     "itineraries",
     "collected_leg_log",
+    "collection_rejects",
 ])
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
