@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from farehop import jobs
 from farehop.plans import publish
 from farehop.session import store_root
 from farehop.sources import run_log, storage
@@ -190,3 +191,11 @@ def cluster_without_warehouse():
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
     assert path == f"hdfs:///checkpoints/farehop/store/{table}/{storage.dataset_tag('/data')}"
+
+
+@pytest.mark.parametrize("job", [
+    "latest_fare_quotes",
+])
+def test_streams_of_such_a_cluster_write_beside_its_checkpoints(job):
+    sink, _ = jobs._stream_paths(cluster_without_warehouse(), job, "/data")
+    assert sink.startswith(f"hdfs:///checkpoints/farehop/store/streams/{job}/")
