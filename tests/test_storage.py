@@ -187,6 +187,7 @@ def cluster_without_warehouse():
     "collection_rejects",
     "fare_outlook",
     "run_leg_log",
+    "leg_log_export",
 ])
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
