@@ -188,6 +188,7 @@ def cluster_without_warehouse():
     "fare_outlook",
     "run_leg_log",
     "leg_log_export",
+    "leg_log_typed",
 ])
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
