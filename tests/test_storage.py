@@ -189,6 +189,7 @@ def cluster_without_warehouse():
     "run_leg_log",
     "leg_log_export",
     "leg_log_typed",
+    "current_legs",
 ])
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
