@@ -200,6 +200,7 @@ def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table
     "latest_fare_quotes",
     "leg_log_ingest",
     "responses_decode",
+    "round_trips_on_arrival",
 ])
 def test_streams_of_such_a_cluster_write_beside_its_checkpoints(job):
     sink, _ = jobs._stream_paths(cluster_without_warehouse(), job, "/data")
