@@ -192,6 +192,7 @@ def cluster_without_warehouse():
     "current_legs",
     "trip_quarantine",
     "shared_itineraries",
+    "search_itineraries",
 ])
 def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table):
     path = storage.output_path(cluster_without_warehouse(), table, "/data")
