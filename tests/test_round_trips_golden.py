@@ -197,3 +197,15 @@ def test_pairing_tasks_follow_the_pairs_not_the_session(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sum(per_task) == 25_000_000 and max(per_task) < 3 * 2_000_000
+
+
+def test_whole_log_pairs_are_sorted_without_a_shuffle_of_pairs(spark):
+    from collections import Counter
+    from test_plans import plan_of
+    log = hub_log(spark)
+    found = pairing.round_trips(log, ["flight_id", "inbound_flight_id", "min_total_fare"], per_trip=False, pairs_per_task=200)
+    plan = plan_of(found)
+    assert plan.index("Generate explode(") < plan.index("Exchange")  # groups are sorted first and spread out last
+    rows = found.collect()
+    assert [r.min_total_fare for r in rows] == sorted(r.min_total_fare for r in rows)
+    assert Counter(map(tuple, rows)) == brute_force(log.collect())
