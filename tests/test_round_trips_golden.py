@@ -209,3 +209,16 @@ def test_whole_log_pairs_are_sorted_without_a_shuffle_of_pairs(spark):
     rows = found.collect()
     assert [r.min_total_fare for r in rows] == sorted(r.min_total_fare for r in rows)
     assert Counter(map(tuple, rows)) == brute_force(log.collect())
+
+
+def test_pairs_within_some_days_are_sorted_without_a_shuffle_of_pairs(spark):
+    from collections import Counter
+    from test_plans import plan_of
+    log = hub_log(spark)  # every return leaves two days after the outbound legs
+    found = {days: pairing.round_trips(log, ["flight_id", "inbound_flight_id", "min_total_fare"], per_trip=False, return_within_days=days)
+             for days in (1, 2)}
+    plan = plan_of(found[2])
+    assert plan.index("Generate explode(") < plan.index("Exchange")
+    rows = found[2].collect()
+    assert [r.min_total_fare for r in rows] == sorted(r.min_total_fare for r in rows)
+    assert Counter(map(tuple, rows)) == brute_force(log.collect()) and found[1].count() == 0
