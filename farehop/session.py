@@ -56,17 +56,21 @@ def store_root(spark: SparkSession) -> str:
     else the session's warehouse directory.
 
     On a cluster with neither set, the warehouse is a folder of the working
-    directory, where each machine could keep its own part of a table. The
-    tables then go to ``farehop/store`` in the folder that the cluster names in
-    ``spark.checkpoint.dir``, which all executors share and later sessions
-    find again."""
+    directory, where each machine could keep its own part of a table, or which
+    executors may not write to. The tables then go to ``farehop/store`` in the
+    folder that the cluster names in ``spark.checkpoint.dir``, which all
+    executors share and later sessions find again. This includes
+    ``local-cluster`` sessions, whose executors are processes of their own."""
     root = (spark.conf.get("spark.farehop.store", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    if spark.sparkContext.master.startswith("local") or root != f"file:{os.getcwd()}/spark-warehouse":
+    master = spark.sparkContext.master
+    if root != f"file:{os.getcwd()}/spark-warehouse" or master == "local" or master.startswith("local["):
         return root
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        raise ValueError("set spark.farehop.store, spark.sql.warehouse.dir or spark.checkpoint.dir to a folder that all executors share")
-    return shared.rstrip("/") + "/farehop/store"
+    if shared:
+        return shared.rstrip("/") + "/farehop/store"
+    if master.startswith("local-cluster"):  # all on this machine
+        return root
+    raise ValueError("set spark.farehop.store, spark.sql.warehouse.dir or spark.checkpoint.dir to a folder that all executors share")
 
 
 def run_id() -> str:

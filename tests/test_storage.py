@@ -174,9 +174,9 @@ def test_a_cluster_needs_a_shared_store():
     assert store_root(session("yarn", **{"spark.sql.warehouse.dir": "hdfs:///warehouse"})) == "hdfs:///warehouse"
 
 
-def cluster_without_warehouse():
+def cluster_without_warehouse(master="yarn"):
     conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs:///checkpoints/"}
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///checkpoints/session")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: "hdfs:///checkpoints/session")
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
@@ -208,3 +208,11 @@ def test_a_cluster_without_a_warehouse_keeps_tables_beside_its_checkpoints(table
 def test_streams_of_such_a_cluster_write_beside_its_checkpoints(job):
     sink, _ = jobs._stream_paths(cluster_without_warehouse(), job, "/data")
     assert sink.startswith(f"hdfs:///checkpoints/farehop/store/streams/{job}/")
+
+
+@pytest.mark.parametrize("table", [
+    "itineraries",
+])
+def test_executors_of_a_local_cluster_share_its_tables(table):
+    path = storage.output_path(cluster_without_warehouse("local-cluster[3,2,2048]"), table, "/data")
+    assert path == f"hdfs:///checkpoints/farehop/store/{table}/{storage.dataset_tag('/data')}"
