@@ -220,3 +220,11 @@ def test_streams_of_such_a_cluster_write_beside_its_checkpoints(job):
 def test_executors_of_a_local_cluster_share_its_tables(table):
     path = storage.output_path(cluster_without_warehouse("local-cluster[3,2,2048]"), table, "/data")
     assert path == f"hdfs:///checkpoints/farehop/store/{table}/{storage.dataset_tag('/data')}"
+
+
+@pytest.mark.parametrize("job", [
+    "latest_fare_quotes",
+])
+def test_executors_of_a_local_cluster_share_its_streams(job):
+    sink, _ = jobs._stream_paths(cluster_without_warehouse("local-cluster[3,2,2048]"), job, "/data")
+    assert sink.startswith(f"hdfs:///checkpoints/farehop/store/streams/{job}/")
