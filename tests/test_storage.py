@@ -227,6 +227,7 @@ def test_executors_of_a_local_cluster_share_its_tables(table):
 @pytest.mark.parametrize("job", [
     "latest_fare_quotes",
     "leg_log_ingest",
+    "responses_decode",
 ])
 def test_executors_of_a_local_cluster_share_its_streams(job):
     sink, _ = jobs._stream_paths(cluster_without_warehouse("local-cluster[3,2,2048]"), job, "/data")
