@@ -219,6 +219,7 @@ def test_streams_of_such_a_cluster_write_beside_its_checkpoints(job):
     "leg_log_export",
     "leg_log_typed",
     "current_legs",
+    "trip_quarantine",
 ])
 def test_executors_of_a_local_cluster_share_its_tables(table):
     path = storage.output_path(cluster_without_warehouse("local-cluster[3,2,2048]"), table, "/data")
