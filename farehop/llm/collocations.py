@@ -1,9 +1,10 @@
 """Phrases whose words keep company, ranked per language.
 
-Counts of phrases of one to four words are taken order by order. They are then
-read twice as sorted streams, once by first word and once by last word. In such
-a stream all parts that begin (or end) a phrase come right before it, so one
-pass with a short stack finds the counts of its parts and of its extensions.
+Phrases of one to four words are counted where all their pairs of words are
+frequent. The counts are then read twice as sorted streams, once by first word
+and once by last word. In such a stream all parts that begin (or end) a phrase
+come right before it, so one pass with a short stack finds the counts of its
+parts and of its extensions.
 """
 
 import numpy as np
@@ -20,67 +21,71 @@ _BREAKS = b",;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(_BREAKS + bytes(range(65, 91)), b"." * len(_BREAKS) + bytes(range(97, 123)))
 
 
-def _marks(words: np.ndarray, size: int, language: int, bits: int) -> np.ndarray:
-    """Place in a bitmap of 2^bits for each run of ``size`` word hashes."""
-    runs = len(words) - size + 1
-    mixed = np.full(max(runs, 0), language, np.uint64)
-    for k in range(size if runs > 0 else 0):
-        mixed = (mixed ^ words[k : k + runs]) * _STEP
+def _words(texts: list[str]) -> list[bytes]:
+    """The words of texts, with a dot where a phrase can't go on."""
+    return b".".join(text.encode("utf-8", "replace") for text in texts).translate(_FOLD).replace(b".", b" . ").split()
+
+
+def _pair_marks(hashes: np.ndarray, language: str) -> np.ndarray:
+    """A number for each word and the next, from their hashes."""
+    mixed = np.full(max(len(hashes) - 1, 0), xxhash.xxh3_64_intdigest(language), np.uint64)
+    for k in range(2):
+        mixed = (mixed ^ hashes[k : k + len(mixed)]) * _STEP
         mixed ^= mixed >> np.uint64(29)
-    return (mixed * _STEP >> np.uint64(64 - bits)).astype(np.int64)
+    return mixed * _STEP
+
+
+def _count_pairs(texts: list[str], language: str) -> pa.RecordBatch:
+    """Counts of word pairs in texts of one language, by their marks."""
+    found = _words(texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    inside = hashes != xxhash.xxh3_64_intdigest(b".")
+    marks, counts = np.unique(_pair_marks(hashes, language)[inside[:-1] & inside[1:]].view(np.int64), return_counts=True)
+    return pa.record_batch([pa.array(marks), pa.array(counts)], ["mark", "a"])
 
 
-def _count_runs(texts: list[str], language: str, size: int, bits: int, frequent: np.ndarray | None):
-    """Phrases of ``size`` words in texts of one language: their words joined
-    by spaces, places in the bitmap, and counts. Phrases with a part that is
-    not in ``frequent`` are left out."""
-    found = b".".join(text.encode("utf-8", "replace") for text in texts).translate(_FOLD).replace(b".", b" . ").split()
+def _count_phrases(texts: list[str], language: str, frequent: np.ndarray):
+    """Counts of phrases in texts of one language, length by length. Phrases
+    with a pair of words that is not in ``frequent`` are left out. The empty
+    phrase has the number of all words."""
+
+    def batch(phrases, counts):
+        return pa.record_batch(
+            [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+            ["lang", "phrase", "a"],
+        )
+
+    found = _words(texts)
     places = {word: n for n, word in enumerate(dict.fromkeys([b".", *found]))}
     words, ids = list(places), np.fromiter(map(places.__getitem__, found), np.int64, len(found))
-    runs = max(len(ids) - size + 1, 0)
-    at = np.ones(runs, bool)
-    for k in range(size):
-        at &= ids[k : k + runs] > 0
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[ids]
-    seed = xxhash.xxh3_64_intdigest(language)
-    if frequent is not None:
-        known = _marks(hashes, size - 1, seed, bits)
-        known = (frequent[known >> 3] >> (known & 7).astype(np.uint8) & 1).astype(bool)
-        at &= known[:runs] & known[1 : runs + 1]
-    at = np.flatnonzero(at)
-    keys, span = ids[at], len(words)  # each phrase as one number, word by word
-    for k in range(1, size):
-        if span * len(words) >= 1 << 62:
-            keys = np.unique(keys, return_inverse=True)[1]
-            span = len(keys)
-        keys, span = keys * len(words) + ids[at + k], span * len(words)
-    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    first = at[first]
-    if size == 1:
-        phrases = list(map(words.__getitem__, ids[first].tolist()))
-    else:
-        parts = [map(words.__getitem__, ids[first + k].tolist()) for k in range(size)]
-        phrases = list(map(b" ".join, zip(*parts)))
-    return phrases, _marks(hashes, size, seed, bits)[first], counts, int((ids > 0).sum())
-
-
-def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int = 2_000_000) -> DataFrame:
-    """Counts of phrases within parts of ``texts(lang, text)``. For single
-    words, the empty phrase has the number of all words."""
+    del found, places
+    counts = np.bincount(ids, minlength=len(words))
+    yield batch([*words[1:], b""], np.append(counts[1:], counts[1:].sum()))
+
+    marks = _pair_marks(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[ids], language)
+    marks >>= np.uint64(64 - (len(frequent) * 8).bit_length() + 1)
+    known = (frequent[marks >> np.uint64(3)] >> (marks & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    known &= (ids[:-1] > 0) & (ids[1:] > 0)
+    at = np.flatnonzero(known)
+    for size in range(2, LONGEST + 1):
+        if size > 2:  # those that go on with one more known pair
+            at = at[at + size - 2 < len(known)]
+            at = at[known[at + size - 2]]
+        keys, span = ids[at], len(words)  # each phrase as one number, word by word
+        for k in range(1, size):
+            if span * len(words) >= 1 << 62:
+                keys = np.unique(keys, return_inverse=True)[1]
+                span = len(keys)
+            keys, span = keys * len(words) + ids[at + k], span * len(words)
+        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        parts = [map(words.__getitem__, ids[at[first] + k].tolist()) for k in range(size)]
+        yield batch(list(map(b" ".join, zip(*parts))), counts)
+
+
+def _by_language(texts: DataFrame, count, schema: str, characters: int = 2_000_000) -> DataFrame:
+    """The batches that ``count(texts, language)`` yields for parts of ``texts(lang, text)``."""
 
     def run(batches):
-        known = np.frombuffer(frequent.value, np.uint8) if frequent else None
-
-        def flush(held):
-            for language, texts in held.items():
-                phrases, marks, counts, total = _count_runs(texts, language, size, bits, known)
-                if size == 1:
-                    phrases, marks, counts = [*phrases, b""], np.append(marks, 0), np.append(counts, total)
-                yield pa.record_batch(
-                    [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(marks, pa.int64()), pa.array(counts, pa.int64())],
-                    ["lang", "phrase", "mark", "a"],
-                )
-
         held, length = {}, 0
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -88,17 +93,19 @@ def _phrases(texts: DataFrame, size: int, bits: int, frequent, characters: int =
                 held.setdefault(language, []).append(text)
                 length += len(text)
                 if length >= characters:
-                    yield from flush(held)
+                    for language, texts in held.items():
+                        yield from count(texts, language)
                     held, length = {}, 0
-        yield from flush(held)
+        for language, texts in held.items():
+            yield from count(texts, language)
 
-    return texts.mapInArrow(run, "lang string, phrase string, mark long, a long")
+    return texts.mapInArrow(run, schema)
 
 
-def _bitmap(counts: DataFrame, bits: int) -> bytes:
-    """A bitmap of the phrases in a table; its size is fixed."""
+def _bitmap(marks: DataFrame, bits: int) -> bytes:
+    """A bitmap of the first ``bits`` bits of the marks in a table; its size is fixed."""
     rows = (
-        counts.groupBy(F.shiftright("mark", 15).alias("block"))
+        marks.select(F.shiftrightunsigned("mark", 64 - bits).alias("mark")).groupBy(F.shiftright("mark", 15).alias("block"))
         .agg(F.expr("bitmap_construct_agg(mark & 32767)").alias("bits")).collect()
     )
     whole = np.zeros((1 << bits) // 8, np.uint8)
@@ -112,25 +119,20 @@ def count_phrases(docs: DataFrame, least: int = 30, bits: int = 26) -> DataFrame
     least ``least`` times in a language, and for the empty phrase, which
     counts all words.
 
-    A phrase is at most as frequent as its parts. So each order counts only
-    phrases whose two parts, one word shorter, may be frequent according to a
-    bitmap of ``2^bits`` places. It never misses one; where it errs the other
-    way the exact count decides.
+    A phrase is at most as frequent as each pair of words in it. So pairs are
+    counted first, as plain numbers, and only phrases whose pairs may all be
+    frequent according to a bitmap of ``2^bits`` places are then counted as
+    texts. The bitmap never misses a pair; where it errs the other way the
+    exact count decides.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     texts = texts.filter("text is not null and text <> ''")
-    orders, frequent = [], None
-    for size in range(1, LONGEST + 1):
-        counts = _phrases(texts, size, bits, frequent).groupBy("lang", "phrase").agg(F.sum("a").alias("a"), F.max("mark").alias("mark"))
-        counts = stage(spark, counts.filter((F.col("a") >= least) | (F.col("phrase") == "")), f"phrases-{size}")
-        orders.append(counts.drop("mark"))
-        if size < LONGEST:
-            frequent = spark.sparkContext.broadcast(_bitmap(counts.filter("phrase <> ''"), bits))
-    whole = orders[0]
-    for counts in orders[1:]:
-        whole = whole.unionByName(counts)
-    return whole
+    pairs = _by_language(texts, lambda *part: [_count_pairs(*part)], "mark long, a long").groupBy("mark").agg(F.sum("a").alias("a"))
+    frequent = spark.sparkContext.broadcast(_bitmap(pairs.filter(F.col("a") >= least), bits))
+    phrases = _by_language(texts, lambda *part: _count_phrases(*part, np.frombuffer(frequent.value, np.uint8)), "lang string, phrase string, a long")
+    counts = phrases.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return counts.filter((F.col("a") >= least) | (F.col("phrase") == ""))
 
 
 def _read_in_order(counts: DataFrame, ends_first: bool, spread: int = 16) -> DataFrame:

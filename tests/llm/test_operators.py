@@ -317,6 +317,16 @@ def test_collocations_match_counts_of_all_phrases(spark):
     assert collocations.collocations(docs.filter("false")).count() == 0
 
 
+def test_only_phrases_of_frequent_pairs_are_counted_as_texts():
+    marks = collocations._count_pairs(["a b. b c d"], "en").column("mark").to_numpy().view(np.uint64) >> np.uint64(38)
+    bits = np.zeros(1 << 26, np.uint8)
+    bits[marks] = 1
+    frequent = np.packbits(bits, bitorder="little")
+    found = collocations._count_phrases(["a b c d e", "A b x c d"], "en", frequent)
+    counts = {row["phrase"]: row["a"] for batch in found for row in batch.to_pylist() if not row["phrase"] or " " in row["phrase"]}
+    assert counts == {"": 10, "a b": 2, "b c": 1, "c d": 2, "a b c": 1, "b c d": 1, "a b c d": 1}
+
+
 @pytest.mark.parametrize("together", [1000, 2])
 def test_prefix_trie_matches_all_beginnings(spark, together):
     # Made-up turns: shared beginnings, equal conversations, one very deep.
